@@ -1,9 +1,9 @@
 """Structured Streaming versions of the live indicators and the file ingest.
 
 Every query keeps its progress in a checkpoint folder, so a stopped job
-restarts where it left off. Aggregates are written from ``foreachBatch``
-into one folder per micro-batch, overwritten if the batch is replayed, so
-a replay after a failure never counts a row twice; readers take the
-latest value of each key. Alerts use the file sink, which is exactly-once
-by itself.
+restarts where it left off. Aggregates keep one state row per key and
+write a full snapshot per micro-batch from ``foreachBatch`` into that
+batch's own folder, overwritten if the batch is replayed, so a replay
+after a failure never counts a row twice; readers read only the latest
+snapshot. Alerts use the file sink, which is exactly-once by itself.
 """

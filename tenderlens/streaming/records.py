@@ -26,8 +26,8 @@ def record_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _batch_writer(out_dir: str):
-    """Write each micro-batch's changed keys to its own folder, replacing a replay."""
+def _snapshot_writer(out_dir: str):
+    """Write each micro-batch's full aggregate to its own folder, replacing a replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
@@ -38,11 +38,15 @@ def _batch_writer(out_dir: str):
 def start_keyed_totals(
     totals: DataFrame, out_dir: str, checkpoint_dir: str, name: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into per-batch folders."""
+    """Run a streaming aggregation, writing a snapshot of all keys per micro-batch.
+
+    The state store holds one row per key, so a snapshot is as large as
+    the key vocabulary (years, departments, suppliers), not the data.
+    """
     writer = (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_batch_writer(out_dir))
+        .foreachBatch(_snapshot_writer(out_dir))
         .queryName(name)
     )
     if available_now:
@@ -50,14 +54,14 @@ def start_keyed_totals(
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of every key across the per-batch folders."""
-    batches = spark.read.parquet(out_dir)
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-    return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The most recent snapshot; older snapshot folders are pruned, not read."""
+    snapshots = spark.read.parquet(out_dir)
+    latest = snapshots.agg(F.max(BATCH_COLUMN).alias("b")).first()["b"]
+    return snapshots.where(F.col(BATCH_COLUMN) == F.lit(latest)).drop(BATCH_COLUMN)
 
 
-def count_by_year_updates(stream: DataFrame) -> DataFrame:
+def count_by_year_totals(stream: DataFrame) -> DataFrame:
     """Running tenders per award year; late rows update their old year."""
     return (
         filtered(stream)
@@ -66,12 +70,12 @@ def count_by_year_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def amount_by_department_updates(stream: DataFrame) -> DataFrame:
+def amount_by_department_totals(stream: DataFrame) -> DataFrame:
     """Running amount per department text."""
     return filtered(stream).groupBy("department").agg(total_amount().alias("total_amount"))
 
 
-def supplier_totals_updates(stream: DataFrame) -> DataFrame:
+def supplier_totals(stream: DataFrame) -> DataFrame:
     """Running rows and amount per supplier text (NULL supplier as its own key).
 
     Distinct suppliers cannot be counted incrementally by a streaming
@@ -99,31 +103,31 @@ def kpis_from_supplier_totals(totals: DataFrame) -> DataFrame:
 def run_count_by_year(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Process every available file, then return the per-year counts so far."""
     q = start_keyed_totals(
-        count_by_year_updates(record_stream(spark, landing_dir, max_files_per_trigger)),
+        count_by_year_totals(record_stream(spark, landing_dir, max_files_per_trigger)),
         out_dir, checkpoint_dir, "count_by_year_stream",
     )
     q.awaitTermination()
-    return latest_totals(spark, out_dir, ["award_year"], ["n_tenders"])
+    return latest_snapshot(spark, out_dir)
 
 
 def run_amount_by_department(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Process every available file, then return the department totals so far."""
     q = start_keyed_totals(
-        amount_by_department_updates(record_stream(spark, landing_dir, max_files_per_trigger)),
+        amount_by_department_totals(record_stream(spark, landing_dir, max_files_per_trigger)),
         out_dir, checkpoint_dir, "amount_by_department_stream",
     )
     q.awaitTermination()
-    return latest_totals(spark, out_dir, ["department"], ["total_amount"])
+    return latest_snapshot(spark, out_dir)
 
 
 def run_kpis(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Process every available file, then return the headline indicators so far."""
     q = start_keyed_totals(
-        supplier_totals_updates(record_stream(spark, landing_dir, max_files_per_trigger)),
+        supplier_totals(record_stream(spark, landing_dir, max_files_per_trigger)),
         out_dir, checkpoint_dir, "kpis_stream",
     )
     q.awaitTermination()
-    return kpis_from_supplier_totals(latest_totals(spark, out_dir, ["supplier"], ["n_tenders", "total_amount"]))
+    return kpis_from_supplier_totals(latest_snapshot(spark, out_dir))
 
 
 def single_bid_alerts(stream: DataFrame) -> DataFrame:
