@@ -148,3 +148,49 @@ def approx_supplier_count(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     merged map-side and costs a few kilobytes per task whatever the data size.
     """
     return df.agg(F.approx_count_distinct("supplier", rsd).cast("double").alias("n_suppliers_est"))
+
+
+def latest_versions(df: DataFrame) -> DataFrame:
+    """One row per tender: the most recently received record.
+
+    Ties on arrival time break on the source file, then on the remaining
+    columns, so the choice is deterministic. The pick is a max over a
+    struct, aggregated map-side, so a tender sent many times never meets
+    its copies in one task.
+    """
+    rest = [c for c in df.columns if c not in ("tender_id", "received_at", "source_file")]
+    key = F.struct(F.col("received_at"), F.col("source_file"), *[F.col(c) for c in rest])
+    picked = df.groupBy("tender_id").agg(F.max(key).alias("_v"))
+    return picked.select("tender_id", *[F.col(f"_v.{c}").alias(c) for c in df.columns if c != "tender_id"]).select(
+        *df.columns
+    )
+
+
+def supplier_concentration(df: DataFrame) -> DataFrame:
+    """Concentration of awarded money among suppliers, per department.
+
+    ``hhi`` is the Herfindahl-Hirschman index, the sum of squared supplier
+    shares times 10,000 (10,000: one supplier takes everything). It is
+    computed from per-supplier totals in one further aggregation, as
+    sum(t^2) / (sum t)^2, so no window over a department is needed.
+    """
+    per_supplier = (
+        df.where(F.col("supplier").isNotNull() & F.col("department").isNotNull())
+        .groupBy("department", "supplier")
+        .agg(total_amount().alias("t"))
+    )
+    t = F.col("t")
+    total = F.sum(t)
+    squares = F.sum(t.cast("double") * t.cast("double"))
+    top_key = F.struct(F.negative(t), F.col("supplier"))
+    return (
+        per_supplier.groupBy("department")
+        .agg(
+            F.count(F.lit(1)).alias("n_suppliers"),
+            total.cast(TOTAL_TYPE).alias("total_amount"),
+            F.min_by("supplier", top_key).alias("top_supplier"),
+            F.try_divide(F.max(t).cast("double"), total.cast("double")).alias("top_share"),
+            F.try_divide(squares * F.lit(10_000.0), total.cast("double") * total.cast("double")).alias("hhi"),
+        )
+        .orderBy(F.desc("hhi"), "department")
+    )

@@ -207,3 +207,44 @@ SELECT count(*) AS n_tenders,
 FROM searched
 """
 
+
+
+def latest_tender_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per tender: its most recently received record, all columns."""
+    return metrics.latest_versions(tenders(spark, tables_dir))
+
+
+LATEST_TENDER_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY tender_id
+    ORDER BY received_at DESC NULLS LAST, source_file DESC NULLS LAST, description DESC NULLS LAST,
+             region DESC NULLS LAST, department DESC NULLS LAST, municipality DESC NULLS LAST,
+             village DESC NULLS LAST, project_type DESC NULLS LAST, specialty DESC NULLS LAST,
+             entity DESC NULLS LAST, buying_unit DESC NULLS LAST, method DESC NULLS LAST,
+             published_at DESC NULLS LAST, submission_at DESC NULLS LAST, closed_at DESC NULLS LAST,
+             awarded_at DESC NULLS LAST, amount DESC NULLS LAST, supplier DESC NULLS LAST,
+             bid_count DESC NULLS LAST, status DESC NULLS LAST, bid_bond DESC NULLS LAST,
+             performance_bond DESC NULLS LAST) AS rn
+  FROM tender_records
+) WHERE rn = 1
+"""
+
+
+def supplier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier concentration (HHI, top supplier and share) per department of the filtered tenders."""
+    return metrics.supplier_concentration(filtered_tenders(spark, tables_dir))
+
+
+SUPPLIER_CONCENTRATION_SQL = "WITH " + FILTERED_SQL + """,
+per_supplier AS (
+  SELECT department, supplier, CAST(sum(amount) AS DECIMAL(28,2)) AS t
+  FROM filtered WHERE supplier IS NOT NULL GROUP BY 1, 2
+)
+SELECT department, count(*) AS n_suppliers, CAST(sum(t) AS DECIMAL(28,2)) AS total_amount,
+       arg_min(supplier, (-t, supplier)) AS top_supplier,
+       CAST(max(t) AS DOUBLE) / CAST(sum(t) AS DOUBLE) AS top_share,
+       sum(CAST(t AS DOUBLE) * CAST(t AS DOUBLE)) * 10000.0
+         / (CAST(sum(t) AS DOUBLE) * CAST(sum(t) AS DOUBLE)) AS hhi
+FROM per_supplier GROUP BY department ORDER BY hhi DESC, department
+"""

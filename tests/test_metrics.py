@@ -70,3 +70,33 @@ def test_approx_supplier_count_within_five_percent(spark):
     assert abs(est - exact) <= 0.05 * exact
     doubled = metrics.approx_supplier_count(f.unionByName(f)).first()["n_suppliers_est"]
     assert abs(doubled - exact) <= 0.05 * exact
+
+
+def test_latest_versions_pick_the_last_arrival(spark):
+    import datetime as dt
+
+    df = tenders(
+        spark,
+        {"tender_id": "1", "status": "Evaluacion", "received_at": dt.datetime(2024, 1, 1)},
+        {"tender_id": "1", "status": "Adjudicado", "received_at": dt.datetime(2024, 3, 1)},
+        {"tender_id": "1", "status": "Adjudicado", "received_at": dt.datetime(2024, 3, 1)},
+        {"tender_id": "2", "status": "En Proceso", "received_at": dt.datetime(2023, 1, 1)},
+    )
+    got = {r["tender_id"]: r["status"] for r in metrics.latest_versions(df).collect()}
+    assert got == {"1": "Adjudicado", "2": "En Proceso"}
+    assert metrics.latest_versions(df).columns == df.columns
+
+
+def test_supplier_concentration(spark):
+    df = tenders(
+        spark,
+        {"department": "Petén", "supplier": "A", "amount": Decimal("30")},
+        {"department": "Petén", "supplier": "B", "amount": Decimal("10")},
+        {"department": "Petén", "supplier": None, "amount": Decimal("999")},
+        {"department": "Zacapa", "supplier": "C", "amount": Decimal("5")},
+        {"department": "Zacapa", "supplier": "B", "amount": Decimal("5")},
+    )
+    got = {r["department"]: r for r in metrics.supplier_concentration(df).collect()}
+    assert got["Petén"]["top_supplier"] == "A" and got["Petén"]["top_share"] == 0.75
+    assert abs(got["Petén"]["hhi"] - 6250.0) < 1e-9
+    assert got["Zacapa"]["top_supplier"] == "B" and abs(got["Zacapa"]["hhi"] - 5000.0) < 1e-9
