@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
+
 # A dimension is broadcast only when it has at most this many rows.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -41,4 +44,5 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, what: s
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df)
+    LOG.warning("%s has %d rows (over %d); joining it with a shuffle instead of a broadcast", what, n, max_rows)
     return df
