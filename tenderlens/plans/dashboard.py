@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import alerts, detail, facets, filters, geo, metrics
 from tenderlens.selection import Selection
+from tenderlens.session import spread_if_coarse
 from tenderlens.sources import sinks
 
 
@@ -68,7 +69,7 @@ def report(
     """
     if selection.search:
         filters.validate_search(tenders.sparkSession, selection.search)
-    filtered = filters.apply_filters(tenders, selection).persist(StorageLevel.MEMORY_AND_DISK)
+    filtered = spread_if_coarse(filters.apply_filters(tenders, selection)).persist(StorageLevel.MEMORY_AND_DISK)
     located_all = geo.locate(filtered, gazetteer, fold_accents=fold_accents)
     located = filters.drop_unlocated(located_all)
     searched = filters.search(filtered, selection.search)

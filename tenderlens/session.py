@@ -46,3 +46,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, what: s
         return F.broadcast(df)
     LOG.warning("%s has %d rows (over %d); joining it with a shuffle instead of a broadcast", what, n, max_rows)
     return df
+
+
+def spread_if_coarse(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer tasks than cores.
+
+    Used before CPU-heavy per-row work. One large Parquet row group, say,
+    is read by a single task; large inputs already scan in many tasks and
+    are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
