@@ -28,9 +28,24 @@ def excerpt(c: Column | str, n: int = 100) -> Column:
     return F.when(c.isNotNull(), F.concat(F.substring(c, 1, n), F.lit("...")))
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def _four(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 4, "0")
+
+
+# Texts are built from calendar fields rather than with date_format, which
+# would pass a zone-less timestamp through the session time zone (and shift
+# times that fall in a daylight-saving gap there).
+
+
 def date_text(c: Column | str, missing: str = "N/A") -> Column:
     """Day/month/year such as '05/03/2024', or ``missing`` for NULL."""
-    return F.coalesce(F.date_format(_col(c), "dd/MM/yyyy"), F.lit(missing))
+    c = _col(c)
+    text = F.concat(_two(F.dayofmonth(c)), F.lit("/"), _two(F.month(c)), F.lit("/"), _four(F.year(c)))
+    return F.coalesce(text, F.lit(missing))
 
 
 def _clamped_units(c: Column, unit: int, low: int, high: int) -> Column:
@@ -61,9 +76,14 @@ def status_color(c: Column | str = "status") -> Column:
 
 def file_stamp(c: Column | str) -> Column:
     """yyyyMMdd, the date stamp of an export name."""
-    return F.date_format(_col(c), "yyyyMMdd")
+    c = _col(c)
+    return F.concat(_four(F.year(c)), _two(F.month(c)), _two(F.dayofmonth(c)))
 
 
 def footer_stamp(c: Column | str) -> Column:
     """yyyy-MM-dd HH:mm:ss on a 24-hour clock, fractions dropped."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    c = _col(c)
+    return F.concat(
+        _four(F.year(c)), F.lit("-"), _two(F.month(c)), F.lit("-"), _two(F.dayofmonth(c)), F.lit(" "),
+        _two(F.hour(c)), F.lit(":"), _two(F.minute(c)), F.lit(":"), _two(F.second(c)),
+    )

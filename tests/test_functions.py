@@ -117,3 +117,16 @@ def test_run_stamps(spark):
     ts = [dt.datetime(2026, 6, 30, 7, 5, 9, 123456)]
     assert one_column(spark, ts, "timestamp_ntz", file_stamp) == ["20260630"]
     assert one_column(spark, ts, "timestamp_ntz", footer_stamp) == ["2026-06-30 07:05:09"]
+
+
+def test_stamps_do_not_depend_on_the_session_time_zone(spark):
+    # 2024-03-10 02:30 does not exist in New York local time (daylight-saving gap).
+    ts = [dt.datetime(2024, 3, 10, 2, 30, 15), dt.datetime(7, 1, 2, 3, 4, 5)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert one_column(spark, ts, "timestamp_ntz", footer_stamp) == ["2024-03-10 02:30:15", "0007-01-02 03:04:05"]
+        assert one_column(spark, ts, "timestamp_ntz", date_text) == ["10/03/2024", "02/01/0007"]
+        assert one_column(spark, ts, "timestamp_ntz", file_stamp) == ["20240310", "00070102"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
