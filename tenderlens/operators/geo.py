@@ -8,7 +8,7 @@ find their point. Lookups are exact (case, accents and spaces matter);
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.formats import (
@@ -174,7 +174,8 @@ def unmatched_departments(df: DataFrame, gazetteer: DataFrame, fold_accents: boo
     """Department spellings the gazetteer does not know, with what lands on the fallback.
 
     Rows are grouped per department first, so only one row per spelling
-    meets the gazetteer and the share's window.
+    meets the gazetteer; the share's denominator is a scalar subquery over
+    those grouped rows.
     """
     per_dept = df.where(F.col("department").isNotNull()).groupBy("department").agg(
         F.count(F.lit(1)).alias("n_tenders"),
@@ -186,9 +187,9 @@ def unmatched_departments(df: DataFrame, gazetteer: DataFrame, fold_accents: boo
         "_dept_key",
         "left",
     )
-    grand = F.sum("total_amount").over(Window.partitionBy())
+    grand = per_dept.agg(F.sum("total_amount").cast("double")).scalar()
     return (
-        flagged.withColumn("share", F.try_divide(F.col("total_amount").cast("double"), grand.cast("double")))
+        flagged.withColumn("share", F.try_divide(F.col("total_amount").cast("double"), grand))
         .where(F.col("_known").isNull())
         .select("department", "n_tenders", "total_amount", "share")
         .orderBy(F.desc("total_amount"), "department")

@@ -10,7 +10,7 @@ leaves its task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.schema import TOTAL_TYPE
@@ -89,14 +89,14 @@ def amount_by_region(df: DataFrame) -> DataFrame:
 def status_distribution(df: DataFrame) -> DataFrame:
     """Tenders and their share per status, most frequent first.
 
-    The share's denominator is a window over the grouped rows, one per
-    status, so only a handful of rows meet in one task.
+    The share's denominator is a scalar subquery over the grouped rows
+    (one per status), evaluated once.
     """
     grouped = count_by_key(df, "status")
-    everything = Window.partitionBy()
-    return grouped.withColumn(
-        "share", F.col("n_tenders").cast("double") / F.sum("n_tenders").over(everything).cast("double")
-    ).orderBy(F.desc("n_tenders"), "status")
+    total = grouped.agg(F.sum("n_tenders").cast("double")).scalar()
+    return grouped.withColumn("share", F.col("n_tenders").cast("double") / total).orderBy(
+        F.desc("n_tenders"), "status"
+    )
 
 
 def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:
