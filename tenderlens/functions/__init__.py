@@ -15,32 +15,34 @@ from tenderlens.functions.cleaning import (
     timestamp_literal,
 )
 from tenderlens.functions.formats import (
-    bids_text,
+    format_bids,
     bubble_radius,
-    date_text,
+    format_date,
     excerpt,
     file_stamp,
     footer_stamp,
     heat_weight,
-    money_text,
+    format_money,
+    run_stamps,
     status_color,
 )
 
 __all__ = [
     "award_year",
-    "bids_text",
+    "format_bids",
     "bubble_radius",
-    "date_text",
+    "format_date",
     "excerpt",
     "file_stamp",
     "footer_stamp",
     "heat_weight",
-    "money_text",
+    "format_money",
     "normalize_header",
     "null_if_missing",
     "parse_amount",
     "parse_number",
     "parse_timestamp",
+    "run_stamps",
     "status_color",
     "timestamp_literal",
 ]

@@ -12,12 +12,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_text(c: Column | str, symbol: str = "Q") -> Column:
+def format_money(c: Column | str, symbol: str = "Q") -> Column:
     """'Q1,234.50'; negatives read 'Q-1,234.50'; NULL stays NULL."""
     return F.concat(F.lit(symbol), F.format_number(_col(c), 2))
 
 
-def bids_text(c: Column | str) -> Column:
+def format_bids(c: Column | str) -> Column:
     """Bid count rounded half-to-even, in digits with no separators or decimals."""
     return F.bround(_col(c), 0).try_cast("long").cast("string")
 
@@ -41,7 +41,7 @@ def _four(c: Column) -> Column:
 # times that fall in a daylight-saving gap there).
 
 
-def date_text(c: Column | str, missing: str = "N/A") -> Column:
+def format_date(c: Column | str, missing: str = "N/A") -> Column:
     """Day/month/year such as '05/03/2024', or ``missing`` for NULL."""
     c = _col(c)
     text = F.concat(_two(F.dayofmonth(c)), F.lit("/"), _two(F.month(c)), F.lit("/"), _four(F.year(c)))
@@ -87,3 +87,11 @@ def footer_stamp(c: Column | str) -> Column:
         _four(F.year(c)), F.lit("-"), _two(F.month(c)), F.lit("-"), _two(F.dayofmonth(c)), F.lit(" "),
         _two(F.hour(c)), F.lit(":"), _two(F.minute(c)), F.lit(":"), _two(F.second(c)),
     )
+
+
+def run_stamps(c: Column | str = "as_of") -> list[Column]:
+    """The export-name date stamp and the footer time of a run's reference time.
+
+    The footer shows when the run happened, not how fresh the data is.
+    """
+    return [file_stamp(c).alias("file_stamp"), footer_stamp(c).alias("updated_at")]

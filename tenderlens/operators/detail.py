@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tenderlens.functions.formats import bids_text, money_text
+from tenderlens.functions.formats import format_bids, format_money
 from tenderlens.schema import DETAIL_COLUMNS
 
 
@@ -18,7 +18,7 @@ def detail_table(df: DataFrame, with_text: bool = False) -> DataFrame:
     out = df.select(*present)
     if with_text:
         if "amount" in present:
-            out = out.withColumn("amount_text", money_text("amount"))
+            out = out.withColumn("amount_text", format_money("amount"))
         if "bid_count" in present:
-            out = out.withColumn("bids_text", bids_text("bid_count"))
+            out = out.withColumn("format_bids", format_bids("bid_count"))
     return out

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.formats import (
     bubble_radius,
-    date_text,
+    format_date,
     excerpt,
     heat_weight,
-    money_text,
+    format_money,
     status_color,
 )
 from tenderlens.operators.metrics import amount_by_key, top_by_count, total_amount
@@ -142,7 +142,7 @@ def department_bubbles(
         "lon",
         "total_amount",
         bubble_radius("total_amount", unit).alias("radius"),
-        F.concat(F.col("department"), F.lit(": "), money_text("total_amount")).alias("label"),
+        F.concat(F.col("department"), F.lit(": "), format_money("total_amount")).alias("label"),
     )
 
 
@@ -162,11 +162,11 @@ def marker_records(located: DataFrame) -> DataFrame:
         excerpt("description").alias("excerpt"),
         F.concat_ws(", ", "municipality", "department").alias("location"),
         "project_type",
-        money_text("amount").alias("amount_text"),
+        format_money("amount").alias("amount_text"),
         "supplier",
         "bid_count",
         "status",
-        date_text("awarded_at").alias("awarded_text"),
+        format_date("awarded_at").alias("awarded_text"),
     )
 
 

@@ -10,7 +10,7 @@ from tenderlens.plans.common import saved_views, tenders
 
 def format_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's amount as quetzal money text."""
-    return tenders(spark, tables_dir).select("tender_id", "amount", fmt.money_text("amount").alias("amount_text"))
+    return tenders(spark, tables_dir).select("tender_id", "amount", fmt.format_money("amount").alias("amount_text"))
 
 
 FORMAT_MONEY_SQL = """
@@ -20,7 +20,7 @@ SELECT tender_id, amount, 'Q' || format('{:,.2f}', amount) AS amount_text FROM t
 
 def format_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's bid count as a whole number."""
-    return tenders(spark, tables_dir).select("tender_id", "bid_count", fmt.bids_text("bid_count").alias("bids_text"))
+    return tenders(spark, tables_dir).select("tender_id", "bid_count", fmt.format_bids("bid_count").alias("bids_text"))
 
 
 FORMAT_BIDS_SQL = """
@@ -43,7 +43,7 @@ FROM tender_records
 
 def format_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's award date as day/month/year, or N/A."""
-    return tenders(spark, tables_dir).select("tender_id", "awarded_at", fmt.date_text("awarded_at").alias("awarded_text"))
+    return tenders(spark, tables_dir).select("tender_id", "awarded_at", fmt.format_date("awarded_at").alias("awarded_text"))
 
 
 FORMAT_DATE_SQL = """
@@ -80,11 +80,7 @@ FROM tender_records
 
 def run_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export-name stamp and footer time of each saved view's reference time."""
-    return saved_views(spark, tables_dir).select(
-        "selection_id",
-        fmt.file_stamp("as_of").alias("file_stamp"),
-        fmt.footer_stamp("as_of").alias("updated_at"),
-    )
+    return saved_views(spark, tables_dir).select("selection_id", *fmt.run_stamps("as_of"))
 
 
 RUN_STAMPS_SQL = """

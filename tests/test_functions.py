@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tenderlens.functions import (
-    bids_text,
+    format_bids,
     bubble_radius,
-    date_text,
+    format_date,
     excerpt,
     file_stamp,
     footer_stamp,
     heat_weight,
-    money_text,
+    format_money,
     normalize_header,
     null_if_missing,
     parse_amount,
@@ -74,12 +74,12 @@ def test_null_if_missing(spark):
 
 def test_money_text(spark):
     values = [Decimal("1234.5"), Decimal("-1234.5"), Decimal("0"), None, Decimal("1234567.89")]
-    got = one_column(spark, values, "decimal(18,2)", money_text)
+    got = one_column(spark, values, "decimal(18,2)", format_money)
     assert got == ["Q1,234.50", "Q-1,234.50", "Q0.00", None, "Q1,234,567.89"]
 
 
 def test_bids_text_rounds_half_to_even(spark):
-    got = one_column(spark, [3.0, -1.0, 2.5, 3.5, None], "double", bids_text)
+    got = one_column(spark, [3.0, -1.0, 2.5, 3.5, None], "double", format_bids)
     assert got == ["3", "-1", "2", "4", None]
 
 
@@ -91,7 +91,7 @@ def test_excerpt_always_adds_ellipsis(spark):
 
 
 def test_date_text(spark):
-    got = one_column(spark, [dt.datetime(2024, 3, 5, 23, 59), None], "timestamp_ntz", date_text)
+    got = one_column(spark, [dt.datetime(2024, 3, 5, 23, 59), None], "timestamp_ntz", format_date)
     assert got == ["05/03/2024", "N/A"]
 
 
@@ -126,7 +126,7 @@ def test_stamps_do_not_depend_on_the_session_time_zone(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         assert one_column(spark, ts, "timestamp_ntz", footer_stamp) == ["2024-03-10 02:30:15", "0007-01-02 03:04:05"]
-        assert one_column(spark, ts, "timestamp_ntz", date_text) == ["10/03/2024", "02/01/0007"]
+        assert one_column(spark, ts, "timestamp_ntz", format_date) == ["10/03/2024", "02/01/0007"]
         assert one_column(spark, ts, "timestamp_ntz", file_stamp) == ["20240310", "00070102"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
