@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tenderlens-{args.job}").getOrCreate()
     df = registry[args.job](spark, args.tables_dir)
     if args.out and args.format != "show":
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         (writer.option("header", "true").csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     else:
         df.show(args.rows, truncate=False)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.schema import RECORD_COLUMNS, RECORD_DDL
 
+# A made-up tender record for the tests.
 BASE = {
     "tender_id": "10000001",
     "description": "CONSTRUCCION DE ESCUELA",
