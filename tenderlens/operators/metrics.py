@@ -190,7 +190,10 @@ def supplier_concentration(df: DataFrame) -> DataFrame:
             total.cast(TOTAL_TYPE).alias("total_amount"),
             F.min_by("supplier", top_key).alias("top_supplier"),
             F.try_divide(F.max(t).cast("double"), total.cast("double")).alias("top_share"),
-            F.try_divide(squares * F.lit(10_000.0), total.cast("double") * total.cast("double")).alias("hhi"),
+            # Rounded so that the order of the floating-point sum cannot show.
+            F.round(F.try_divide(squares * F.lit(10_000.0), total.cast("double") * total.cast("double")), 6).alias(
+                "hhi"
+            ),
         )
         .orderBy(F.desc("hhi"), "department")
     )

@@ -244,7 +244,7 @@ per_supplier AS (
 SELECT department, count(*) AS n_suppliers, CAST(sum(t) AS DECIMAL(28,2)) AS total_amount,
        arg_min(supplier, (-t, supplier)) AS top_supplier,
        CAST(max(t) AS DOUBLE) / CAST(sum(t) AS DOUBLE) AS top_share,
-       sum(CAST(t AS DOUBLE) * CAST(t AS DOUBLE)) * 10000.0
-         / (CAST(sum(t) AS DOUBLE) * CAST(sum(t) AS DOUBLE)) AS hhi
+       round(sum(CAST(t AS DOUBLE) * CAST(t AS DOUBLE)) * 10000.0
+         / (CAST(sum(t) AS DOUBLE) * CAST(sum(t) AS DOUBLE)), 6) AS hhi
 FROM per_supplier GROUP BY department ORDER BY hhi DESC, department
 """
