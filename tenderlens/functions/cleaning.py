@@ -81,7 +81,16 @@ def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
     """
     t = strip_outer_space(c)
     if fmt is not None:
-        return F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
+        # Read the text as a UTC wall time and rebuild the zone-less value
+        # from the instant's microseconds, so the session time zone (and its
+        # daylight-saving gaps) never touches the value.
+        instant = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(fmt + " Z"))
+        micros = F.unix_micros(instant)
+        day = F.lit(86_400_000_000)
+        days = F.floor(micros / day)
+        seconds = ((micros - days * day) / F.lit(1_000_000)).cast("decimal(18,6)")
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds)
     return F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp_ntz"))
 
 

@@ -130,3 +130,18 @@ def test_stamps_do_not_depend_on_the_session_time_zone(spark):
         assert one_column(spark, ts, "timestamp_ntz", file_stamp) == ["20240310", "00070102"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_parse_with_format_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = one_column(
+            spark,
+            ["10/03/2024 02:30:00", "01/01/1969 23:59:59", "31/02/2024 00:00:00", "x"],
+            "string",
+            lambda c: parse_timestamp(c, "dd/MM/yyyy HH:mm:ss"),
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(1969, 1, 1, 23, 59, 59), None, None]
