@@ -99,3 +99,24 @@ def test_filters_facets_and_kpis_match_brute_force(spark, rows, sel):
         expected = len(offered) if chosen is None else len(offered & {str(c) for c in chosen})
         name = "n_statuses" if facet == "status" else f"n_{facet}s"
         assert summary[name] == expected
+
+
+TEXT = st.text(alphabet="aAeéÉnN (.)[+?%", min_size=0, max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(descriptions=st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=8), pattern=TEXT)
+def test_literal_search_matches_case_insensitive_substring(spark, descriptions, pattern):
+    from tenderlens.operators import filters
+
+    df = tenders(spark, *[{"description": d, "tender_id": f"9{i:07d}"} for i, d in enumerate(descriptions)])
+    got = sorted(r["tender_id"] for r in filters.search(df, pattern, regex=False).collect())
+    if not pattern:
+        want = sorted(r["tender_id"] for r in df.collect())
+    else:
+        want = sorted(
+            f"9{i:07d}"
+            for i, d in enumerate(descriptions)
+            if (d is not None and pattern.lower() in d.lower()) or pattern.lower() in f"9{i:07d}"
+        )
+    assert got == want
