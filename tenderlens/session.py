@@ -34,16 +34,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tenderlens/{name}/{uuid.uuid4().hex}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, what: str = "table") -> DataFrame:
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, what: str = "table", required: bool = False
+) -> DataFrame:
     """Broadcast hint for a small dimension, after checking its size.
 
     The row count is taken with one small job. Above ``max_rows`` the
     DataFrame is returned without a hint, so the planner falls back to a
-    shuffle join instead of shipping a large table to every executor.
+    shuffle join instead of shipping a large table to every executor. With
+    ``required`` (for joins that have no shuffle alternative, such as the
+    non-equi view join) a table over the limit is an error instead.
     """
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df)
+    if required:
+        raise ValueError(f"{what} has {n} rows, over the {max_rows} that can be broadcast; split it")
     LOG.warning("%s has %d rows (over %d); joining it with a shuffle instead of a broadcast", what, n, max_rows)
     return df
 
