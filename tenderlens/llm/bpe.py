@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # No token reaches across the start of one of these pieces.
 PIECES = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 IRREGULAR_SPACE = re.compile(r" (?:\s|\Z)")
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 4_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -158,6 +158,7 @@ class Encoder:
         plain, spaced = PieceCodes(pieces), PieceCodes(pieces, " ")
         coded = [np.array(self.codes(text, plain, spaced), np.int64) for text in texts]
         ids, begin = self.encode_pieces(pieces)
+        ids = ids.astype("<u4")
         count = np.diff(begin)
         out = []
         for codes in coded:
@@ -242,7 +243,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
                     {
                         "_id": batch["_id"].iloc[part].to_numpy(),
                         "n_tokens": [len(x) for x in ids],
-                        "token_ids": [x.astype("<u4").tobytes() for x in ids],
+                        "token_ids": [x.tobytes() for x in ids],
                     }
                 )
 
