@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding with a pair occurrence index.
+"""BPE encoding and decoding over bytes, with a pair occurrence index.
 
 Each task takes its texts a slice at a time and keeps the distinct space-delimited
 pieces of a slice. Their bytes form one array of symbols. An index maps the
@@ -15,6 +15,7 @@ import heapq
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from tenderlens.llm.common import read_table
 
 SPLIT = regex.compile(r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # No token reaches across the start of one of these pieces.
 PIECES = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 IRREGULAR_SPACE = re.compile(r" (?:\s|\Z)")
@@ -41,19 +43,28 @@ def byte_letters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """A byte-level BPE vocabulary from the JSON text of a tokenizer file."""
+    """A BPE vocabulary over bytes, from the JSON text of a tokenizer file.
+
+    ``word_end`` is what the vocabulary appends to the last token of a word;
+    vocabularies that keep spaces in their tokens have none.
+    """
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
         letters = byte_letters()
+        self.word_end = spec["model"].get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.token_bytes = {i: bytes(letters[c] for c in t) for t, i in ids.items()}
+        self.token_bytes = {}
+        for token, i in ids.items():
+            ends = self.word_end and token.endswith(self.word_end)
+            inner = token.removesuffix(self.word_end) if ends else token
+            self.token_bytes[i] = bytes(letters[c] for c in inner) + b" " * bool(ends)
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
-        self.byte_id = np.zeros(256, np.int64)
-        for letter, b in letters.items():
-            self.byte_id[b] = ids[letter]
+        in_order = sorted(letters, key=letters.get)
+        self.byte_id = np.array([ids[c] for c in in_order], np.int64)
+        self.last_byte_id = np.array([ids[c + self.word_end] for c in in_order], np.int64)
         self.size = max(self.token_bytes) + 1
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         self.left = np.array([ids[a] for a, _ in pairs], np.int64)
@@ -90,16 +101,12 @@ def merge_words(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray) ->
     """
     n = len(data)
     symbol = np.append(vocabulary.byte_id[data], -1)
+    last = np.append(starts[1:], n) - 1
+    symbol[last] = vocabulary.last_byte_id[data[last]]
     after, before = np.arange(1, n + 2), np.arange(-1, n)
-    after[n] = n
-    after[starts[1:] - 1] = n
-    after[n - 1 : n] = n
-    before[starts] = n
+    after[n] = after[last] = before[starts] = n
     here = np.flatnonzero(after[:n] != n)
-    table = vocabulary.ranks(*(vocabulary.byte_id[x] for x in np.divmod(np.arange(65536), 256)))
-    index: dict[int, list[np.ndarray]] = {}
-    for rank, positions in by_rank(table[data[here].astype(np.int64) * 256 + data[here + 1]], here):
-        index[rank] = [positions]
+    index = {rank: [at] for rank, at in by_rank(vocabulary.ranks(symbol[here], symbol[here + 1]), here)}
     active = list(index)
     heapq.heapify(active)
     while active:
@@ -134,6 +141,12 @@ def merge_words(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray) ->
     return symbol[:n][kept], np.append(0, np.cumsum(kept))[starts]
 
 
+def take_runs(values: np.ndarray, begin: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The runs ``values[begin[c]:begin[c + 1]]`` of all ``codes``, laid end to end."""
+    n = begin[codes + 1] - begin[codes]
+    return values[np.repeat(begin[codes] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+
+
 class PieceCodes(dict):
     """Numbers for distinct pieces; every piece is stored with its leading ``prefix``."""
 
@@ -159,13 +172,7 @@ class Encoder:
         coded = [np.array(self.codes(text, plain, spaced), np.int64) for text in texts]
         ids, begin = self.encode_pieces(pieces)
         ids = ids.astype("<u4")
-        count = np.diff(begin)
-        out = []
-        for codes in coded:
-            n = count[codes]
-            shift = begin[codes] - np.append(0, np.cumsum(n)[:-1]) if len(codes) else begin[:0]
-            out.append(ids[np.repeat(shift, n) + np.arange(n.sum())])
-        return out
+        return [take_runs(ids, begin, codes) for codes in coded]
 
     def codes(self, text: str, plain: PieceCodes, spaced: PieceCodes) -> list[int]:
         split = self.vocabulary.special_split
@@ -178,6 +185,12 @@ class Encoder:
         head, *rest = text.split(" ")
         return [plain[head], *map(spaced.__getitem__, rest)]
 
+    def words(self, piece: str) -> list[str]:
+        """The words of a piece, across whose bounds nothing merges."""
+        if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            return [piece]
+        return SPLIT.findall(piece)
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces laid end to end, and where each piece's ids begin (and the end)."""
         special = self.vocabulary.special
@@ -185,17 +198,13 @@ class Encoder:
         n_words = []
         specials = []
         for piece in pieces:
-            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
-                words.append(piece)
-                n_words.append(1)
-            elif piece in special:
+            if piece in special:
                 specials.append((len(words), special[piece]))
-                words.append("x")  # one symbol that is replaced below
-                n_words.append(1)
+                found = ["x"]  # one symbol that is replaced below
             else:
-                found = SPLIT.findall(piece)
-                words += found
-                n_words.append(len(found))
+                found = self.words(piece)
+            words += found
+            n_words.append(len(found))
         if not words:
             return np.zeros(0, np.int64), np.zeros(len(pieces) + 1, np.int64)
         encoded = [w.encode() for w in words]
@@ -208,6 +217,23 @@ class Encoder:
         return ids, token_at[np.append(0, np.cumsum(n_words))]
 
 
+class WordEncoder(Encoder):
+    """For vocabularies of lower-case words that drop white space."""
+
+    def codes(self, text: str, plain: PieceCodes, spaced: PieceCodes) -> list[int]:
+        split = self.vocabulary.special_split
+        if split and split.search(text):
+            return super().codes(text, plain, spaced)
+        return [plain[p] for p in text.replace("\n", " ").split(" ")]
+
+    def words(self, piece: str) -> list[str]:
+        if not piece.isascii():
+            piece = unicodedata.normalize("NFC", piece)
+        # Letter by letter: a capital sigma that ends a word is no exception here.
+        piece = piece.lower() if "Σ" not in piece else "".join(c.lower() for c in piece)
+        return [piece] if piece.isalpha() else WORDS.findall(piece)
+
+
 def slices(texts: pd.Series, limit: int = SLICE_CHARS) -> Iterator[slice]:
     """Consecutive rows of about ``limit`` characters; a longer text is a slice of its own."""
     start = size = 0
@@ -226,59 +252,60 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
+    """The text of the ids, special tokens included; bytes that are not UTF-8 become U+FFFD."""
+    return b"".join(map(vocabulary.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def encode_texts(
+    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Ids of every whole text: the id column, ``n_tokens`` and ``token_ids``.
 
-    ``token_ids`` holds little-endian unsigned 32-bit integers. A null text
+    ``token_ids`` holds little-endian unsigned 32-bit integers. With
+    ``round_trip`` the ids are decoded again, as ``decoded_text``. A null text
     counts as empty and has no tokens; special tokens written in a text become
     their own ids. Repeated rows are encoded alike. Other columns are not read.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(Vocabulary(tokenizer_json))
+        vocabulary = Vocabulary(tokenizer_json)
+        encoder = Encoder(vocabulary)
         for batch in batches:
             for part in slices(batch["_text"]):
                 ids = encoder.encode(batch["_text"].iloc[part].tolist())
-                yield pd.DataFrame(
-                    {
-                        "_id": batch["_id"].iloc[part].to_numpy(),
-                        "n_tokens": [len(x) for x in ids],
-                        "token_ids": [x.tobytes() for x in ids],
-                    }
-                )
+                out = {
+                    "_id": batch["_id"].iloc[part].to_numpy(),
+                    "n_tokens": [len(x) for x in ids],
+                    "token_ids": [x.tobytes() for x in ids],
+                }
+                if round_trip:
+                    out["decoded_text"] = [decode(vocabulary, x) for x in ids]
+                yield pd.DataFrame(out)
 
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    schema = T.StructType(
-        [rows.schema["_id"], T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())]
-    )
+    schema = T.StructType([rows.schema["_id"]]).add("n_tokens", "long").add("token_ids", "binary")
+    if round_trip:
+        schema.add("decoded_text", "string")
     return rows.mapInPandas(encode, schema).withColumnRenamed("_id", id_col)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "token_ids") -> DataFrame:
-    """``encoded`` with the column ``decoded_text``, special tokens included; null ids give null.
-
-    Bytes that are not UTF-8, as a cut sequence may end in, become U+FFFD.
-    """
+    """``encoded`` with the column ``decoded_text``; null ids give null."""
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = Vocabulary(tokenizer_json).token_bytes.__getitem__
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        vocabulary = Vocabulary(tokenizer_json)
         for batch in batches:
-            yield pd.Series(
-                [
-                    None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-                    for ids in batch
-                ],
-                dtype=object,
-            )
+            texts = [None if ids is None else decode(vocabulary, np.frombuffer(ids, "<u4")) for ids in batch]
+            yield pd.Series(texts, dtype=object)
 
-    return encoded.withColumn("decoded_text", F.pandas_udf(decode, "string")(F.col(ids_col)))
+    return encoded.withColumn("decoded_text", F.pandas_udf(decoded, "string")(F.col(ids_col)))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     tokenizer = read_tokenizer("byte_bpe_50k.json")
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
-    return decode_ids(encoded, tokenizer).select(
+    return encode_texts(read_table(spark, tables_dir, "documents"), tokenizer, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
