@@ -1,10 +1,11 @@
 """Document fingerprints by winnowing, in Spark's built-in functions.
 
-A text is cut into words (runs of at most 16 characters, so that text without
-spaces is cut too). Every run of ``GRAM`` words is hashed. Of each ``WINDOW``
-consecutive hashes the smallest is selected, the rightmost of equal ones.
-Two texts that share ``GRAM + WINDOW - 1`` words in a row therefore always
-share a selected hash. Selected hashes keep the number of their first word.
+A text is cut into syllables: up to three characters from the start of each
+word, the next three, and so on. Every run of ``GRAM`` syllables is hashed. Of
+each ``WINDOW`` consecutive hashes the smallest is selected, the rightmost of
+equal ones. Two texts that share ``GRAM + WINDOW - 1`` syllables in a row
+therefore always share a selected hash. Selected hashes keep the number of
+their first syllable.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.common import read_table
 
-GRAM = 2
+GRAM = 3
 WINDOW = 4
-WORD = r"\S{1,16}\s?|\s"
-# A selected hash is one number: 40 bits of hash above 24 bits of word number,
+SYLLABLE = r"\S{1,3}\s?|\s"
+# A selected hash is one number: 40 bits of hash above 24 bits of syllable number,
 # counted down so that the smallest number is the rightmost of equal hashes.
 POSITION_BITS = 24
 LAST = (1 << POSITION_BITS) - 1
@@ -35,10 +36,10 @@ def fingerprint(text: Column) -> Column:
     and ``gram_positions`` unpack the numbers.
     """
     packed = F.transform(
-        F.array(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)),
-        lambda words: F.transform(
-            words,
-            lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, GRAM)])
+        F.array(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SYLLABLE), 0)),
+        lambda syllables: F.transform(
+            syllables,
+            lambda s, i: F.xxhash64(s, *[F.get(syllables, i + j) for j in range(1, GRAM)])
             .bitwiseAND(F.lit(~LAST))
             .bitwiseOR(F.lit(LAST) - i.cast("long") % (LAST + 1)),
         ),
@@ -59,7 +60,7 @@ def gram_hashes(selected: Column) -> Column:
 
 
 def gram_positions(selected: Column) -> Column:
-    """The number of each selected hash's first word, from 0 (modulo 2**24)."""
+    """The number of each selected hash's first syllable, from 0 (modulo 2**24)."""
     return F.transform(selected, lambda x: F.lit(LAST) - x.bitwiseAND(F.lit(LAST)))
 
 
