@@ -58,24 +58,29 @@ def exact_copies(
 def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
-    """``docs`` with one row of every group of identical texts, all columns as they were.
+    """``docs`` with one whole row of every group of identical texts, all columns as they were.
 
-    Rows that repeat the id that stays are copies too: one of them is kept.
+    The row with the smallest (or largest) id stays, a null id only without
+    another. Of rows that repeat that id one stays. The rows travel once.
     """
-    keepers = (
-        exact_copies(docs, id_col, text_col, keep)
-        .where("kept")
-        .groupBy(F.col(id_col).alias("_keep"), "text_sha256")
-        .agg(F.count("*").alias("_rows"))
-        .withColumnRenamed("text_sha256", "_sha")
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    known = F.col(id_col).isNull() if keep == "smallest" else F.col(id_col).isNotNull()
+    pick = F.min_by if keep == "smallest" else F.max_by
+    rest = [F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]
+    row = F.struct(F.col(text_col).isNull().alias("no_text"), *rest)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    kept = (
+        docs.select(text.alias("_text"), row.alias("_row"), F.struct(known, F.col(id_col)).alias("_order"))
+        .groupBy(content_hash(F.col("_text")).alias("_hash"), "_text")
+        .agg(pick("_row", "_order").alias("_row"))
     )
-    same = F.col(id_col).eqNullSafe(F.col("_keep")) & (
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_sha")
+    return kept.select(
+        *[
+            F.when(~F.col("_row.no_text"), F.col("_text")).alias(c) if c == text_col else F.col(f"_row.c{i}").alias(c)
+            for i, c in enumerate(docs.columns)
+        ]
     )
-    kept = docs.join(keepers, same)
-    single = kept.where("_rows = 1").select(*docs.columns)
-    repeated = kept.where("_rows > 1").dropDuplicates(["_keep", "_sha"]).select(*docs.columns)
-    return single.unionByName(repeated)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

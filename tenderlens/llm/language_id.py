@@ -18,9 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tenderlens.llm.bpe import PieceCodes, slices, take_runs
 from tenderlens.llm.common import read_table
@@ -220,30 +219,35 @@ def learn_languages(
     return fit_tagger([r[0] for r in rows], [r[1] for r in rows])
 
 
-def identify_languages(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: the id, ``lang_pred`` and ``score``.
+def language_of(text: Column, tagger: Tagger, spark: SparkSession) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for a text column; see ``identify_languages``."""
+    shared = spark.sparkContext.broadcast(tagger)
 
-    ``score`` is the expected share of words in the predicted language. A null
-    text or one without a letter is ``und`` with score 0. Only the text is read.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
-
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         field = shared.value
         names = np.array([*field.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch["_text"]):
+            found = [np.zeros((0, max(1, len(field.languages))))]
+            for part in slices(batch):
                 n = part.stop - part.start
-                shares = text_shares(field, batch["_text"].iloc[part].tolist()) if field.languages else np.zeros((n, 1))
-                score = shares.max(axis=1)
-                best = np.where(score > 0, shares.argmax(axis=1), len(names) - 1)
-                yield pd.DataFrame(
-                    {"_id": batch["_id"].iloc[part].to_numpy(), "lang_pred": names[best], "score": np.minimum(score, 1.0)}
-                )
-
-    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    schema = T.StructType([rows.schema["_id"]]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInPandas(identify, schema).withColumnRenamed("_id", id_col)
+                found.append(text_shares(field, batch.iloc[part].tolist()) if field.languages else np.zeros((n, 1)))
+            shares = np.concatenate(found)
+            score = shares.max(axis=1)
+            best = np.where(score > 0, shares.argmax(axis=1), len(names) - 1)
+            yield pd.DataFrame({"lang_pred": names[best], "score": np.minimum(score, 1.0)})
+
+    return F.pandas_udf(identify, "lang_pred string, score double")(F.coalesce(text, F.lit("")))
+
+
+def identify_languages(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: the id, ``lang_pred`` and ``score``.
+
+    ``score`` is the expected share of words in the predicted language. A null
+    text or one without a letter is ``und`` with score 0. Repeated rows are
+    labelled alike. Other columns are not read.
+    """
+    found = language_of(F.col(text_col), tagger, docs.sparkSession)
+    return docs.select(F.col(id_col), found.alias("_found")).select(id_col, "_found.lang_pred", "_found.score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -355,6 +355,19 @@ def remove_repeats(
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
 
 
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+    """``docs`` with repeated passages cut out of their texts, all other columns as they were.
+
+    Parts of characters at a cut are dropped with it, and so are documents of
+    which nothing is left. Texts without a repeated passage are untouched.
+    """
+    left = remove_repeats(docs, id_col, text_col, **options).where("n_removed > 0")
+    cut = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    left = left.select(F.col(id_col).alias("_id"), cut.alias("_cut"))
+    joined = docs.join(left, F.col(id_col) == F.col("_id"), "left").where("_cut is null or _cut != ''")
+    return joined.select(*[F.coalesce("_cut", text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns])
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages of 100 bytes leaves of every document."""
     found = remove_repeats(read_table(spark, tables_dir, "documents"))
