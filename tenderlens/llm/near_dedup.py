@@ -244,9 +244,9 @@ def near_duplicates(
     heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = banded.join(stored(heads, "near-bands"), "band").where("id != head")
     groups = components(candidates.select(F.col("id").alias("a"), F.col("head").alias("b")))
-    members = stored(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "near-groups").join(
-        texts, "id"
-    )
+    groups = stored(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "near-groups")
+    # Merged by sorting at every size, so that a trial run shows the shuffle that the whole corpus needs.
+    members = groups.join(texts.hint("merge"), "id")
     members = stored(members, "near-members")
     sizes = members.groupBy("group").agg(F.sum(F.octet_length("text")).alias("bytes"))
     total = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
