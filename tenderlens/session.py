@@ -34,6 +34,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tenderlens/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, with its values fixed and its size known."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checked_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, what: str = "table", required: bool = False
 ) -> DataFrame:
