@@ -23,6 +23,10 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # yyyy-MM-dd, optionally followed by ' HH:mm:ss' or 'THH:mm:ss'.
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
+# An exponent so large that only its sign matters; casting it would build a number of as many digits.
+_HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{4,}$"
+_IS_ZERO = r"^[+-]?[0.]*[eE]"
+
 _OUTER_SPACE = r"^\s+|\s+$"
 
 
@@ -56,10 +60,11 @@ def parse_number(c: Column | str) -> Column:
 
     Thousands separators, currency signs, words, type suffixes such as
     '1d', 'NaN' and 'inf' are rejected before the cast, since a bare cast
-    would accept some of them.
+    would accept some of them. Numbers too large for a double are NULL.
     """
     t = strip_outer_space(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
@@ -69,7 +74,9 @@ def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
     rounding is exact. Values too large for the type become NULL.
     """
     t = strip_outer_space(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(data_type))
+    vanishes = t.rlike(r"[eE]-") | t.rlike(_IS_ZERO)
+    huge = F.when(vanishes, F.lit(0).cast(data_type))
+    return F.when(t.rlike(PLAIN_DECIMAL), F.when(t.rlike(_HUGE_EXPONENT), huge).otherwise(t.try_cast(data_type)))
 
 
 def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:

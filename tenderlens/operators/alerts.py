@@ -1,4 +1,8 @@
-"""The dashboard's two alerts: single-bid tenders and stale pending tenders."""
+"""The dashboard's two alerts: single-bid tenders and stale pending tenders.
+
+The predicates are NULL where a value is missing, which a filter and
+``count_if`` treat as false; left bare, their parts reach the Parquet scan.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ STALE_DAYS = 90
 
 def single_bid_predicate() -> Column:
     """Exactly one bid; zero, NULL, negative and fractional counts are not flagged."""
-    return F.coalesce(F.col("bid_count") == F.lit(1.0), F.lit(False))
+    return F.col("bid_count") == F.lit(1.0)
 
 
 def stale_pending_predicate(
@@ -30,8 +34,7 @@ def stale_pending_predicate(
     """
     ref = as_of if isinstance(as_of, Column) else timestamp_literal(as_of)
     cutoff = ref - F.make_dt_interval(F.lit(days))
-    cond = F.col("status").isin(list(PENDING_STATUSES)) & (F.col(date_col) < cutoff)
-    return F.coalesce(cond, F.lit(False))
+    return F.col("status").isin(list(PENDING_STATUSES)) & (F.col(date_col) < cutoff)
 
 
 def single_bid_alert(df: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.schema import AMOUNT_TYPE
-from tenderlens.selection import DEFAULT, Selection, year_column, years_predicate
+from tenderlens.selection import DEFAULT, Selection, highest_amount, lowest_amount, year_column, years_predicate
 
 # Java regex flags: case-insensitive with Unicode case folding and Unicode
 # character classes, so 'petén' matches 'PETÉN' and \d, \w are Unicode-aware.
@@ -54,10 +54,7 @@ def filter_statuses(df: DataFrame, statuses: Sequence[str]) -> DataFrame:
 
 def filter_amount(df: DataFrame, lo, hi) -> DataFrame:
     """Rows with ``lo <= amount <= hi``; NULL amounts never match, ``lo > hi`` keeps nothing."""
-    amount = F.col("amount")
-    return df.where(
-        amount.between(F.lit(str(lo)).cast(AMOUNT_TYPE), F.lit(str(hi)).cast(AMOUNT_TYPE))
-    )
+    return df.where(F.col("amount").between(lowest_amount(Decimal(str(lo))), highest_amount(Decimal(str(hi)))))
 
 
 def apply_filters(df: DataFrame, selection: Selection = DEFAULT) -> DataFrame:

@@ -37,12 +37,14 @@ class Dashboard:
     def __getitem__(self, name: str) -> DataFrame:
         return self.outputs[name]
 
-    def sizes(self) -> DataFrame:
-        """(output, n_rows) of every output, computed in one job."""
-        parts = [
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
-            for name, df in self.outputs.items()
-        ]
+    def deliver(self, out_dir: str) -> DataFrame:
+        """Write every output to ``out_dir/<output>`` as Parquet; gives (output, n_rows) of what was written."""
+        parts = []
+        for name, df in self.outputs.items():
+            path = f"{out_dir.rstrip('/')}/{name}"
+            df.write.parquet(path)
+            rows = df.sparkSession.read.schema(df.schema).parquet(path)
+            parts.append(rows.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("output"), "n_rows"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -127,8 +129,9 @@ def search_alerts_export(
     """
     if pattern:
         filters.validate_search(filtered.sparkSession, pattern)
-    searched = filters.search(filtered, pattern)
-    path = sinks.export_csv(searched, export_dir, as_of)
+    path = sinks.export_csv(filters.search(filtered, pattern), export_dir, as_of)
+    # The export holds every value as it was, so the pattern runs over the tenders once.
+    searched = sinks.read_export(filtered.sparkSession, path)
     summary = searched.agg(
         *metrics.kpi_columns(),
         F.count_distinct("department").alias("n_departments"),

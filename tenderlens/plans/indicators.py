@@ -17,8 +17,10 @@ from tenderlens.plans.common import (
 
 
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tender rows before any filter and whether there are none."""
-    return metrics.load_report(tenders(spark, tables_dir))
+    """Tender rows before any filter; raises ``ValueError`` when there are none."""
+    report = metrics.load_report(tenders(spark, tables_dir))
+    metrics.require_rows(report)
+    return report
 
 
 LOAD_REPORT_SQL = """

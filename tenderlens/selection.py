@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +51,26 @@ def years_predicate(years: Sequence[int], columns: Iterable[str]) -> Column:
     awarded = F.col("awarded_at")
     out = None
     for lo, hi in _year_ranges(years):
-        cond = (awarded >= timestamp_literal(dt.date(lo, 1, 1))) & (
-            awarded < timestamp_literal(dt.date(hi + 1, 1, 1))
-        )
+        cond = awarded >= timestamp_literal(dt.date(lo, 1, 1))
+        if hi < dt.MAXYEAR:
+            cond = cond & (awarded < timestamp_literal(dt.date(hi + 1, 1, 1)))
         out = cond if out is None else (out | cond)
     return out
 
 
+CENT = Decimal("0.01")
+
+
+def lowest_amount(bound: Decimal) -> Column:
+    """The smallest whole-cent amount not below ``bound``, in the amounts' own type, which the scan can use."""
+    return F.lit(bound.quantize(CENT, ROUND_CEILING)).cast(AMOUNT_TYPE)
+
+
+def highest_amount(bound: Decimal) -> Column:
+    """The largest whole-cent amount not above ``bound``."""
+    return F.lit(bound.quantize(CENT, ROUND_FLOOR)).cast(AMOUNT_TYPE)
+
+
 def _as_tuple(values):
     if values is None:
         return None
@@ -142,9 +155,9 @@ class Selection:
             return F.lit(True)
         out = amount.isNotNull()
         if self.amount_min is not None:
-            out = out & (amount >= F.lit(self.amount_min).cast(AMOUNT_TYPE))
+            out = out & (amount >= lowest_amount(self.amount_min))
         if self.amount_max is not None:
-            out = out & (amount <= F.lit(self.amount_max).cast(AMOUNT_TYPE))
+            out = out & (amount <= highest_amount(self.amount_max))
         return out
 
     def predicate(self, columns: Iterable[str]) -> Column:

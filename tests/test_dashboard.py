@@ -22,7 +22,8 @@ def test_report_wiring(spark, tables_dir, scratch):
     assert dash["detail_table"].count() == searched.count()
     assert dash["mapping_coverage"].first()["n_tenders"] == filtered.count()
     assert dash["load_report"].first()["n_rows"] == tenders.count()
-    sizes = {r["output"]: r["n_rows"] for r in dash.sizes().collect()}
+    sizes = {r["output"]: r["n_rows"] for r in dash.deliver(f"{scratch}/tables").collect()}
+    assert spark.read.parquet(f"{scratch}/tables/kpis").first() == metrics.kpis(filtered).first()
     assert sizes["kpis"] == 1 and sizes["marker_records"] == filtered.count()
     assert sinks.read_export(spark, dash.export_path).count() == searched.count()
     assert metrics.kpis(filtered).first() == dash["kpis"].first()

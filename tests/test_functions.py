@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tenderlens.functions import cleaning
 from tenderlens.functions import (
     format_bids,
     bubble_radius,
@@ -145,3 +146,11 @@ def test_parse_with_format_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(1969, 1, 1, 23, 59, 59), None, None]
+
+
+def test_numbers_beyond_their_type(spark):
+    texts = ["1e999", "-1e999", "1e-10000000", "0e99999999", "5e99999999", "1e-3", "2.5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(cleaning.parse_number("t").alias("n"), cleaning.parse_amount("t").alias("a")).collect()
+    assert [r["n"] for r in rows] == [None, None, 0.0, 0.0, None, 0.001, 2.5]
+    assert [None if r["a"] is None else str(r["a"]) for r in rows] == [None, None, "0.00", "0.00", None, "0.00", "2.50"]

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
+
 from tests.helpers import tenders
 
 from tenderlens.operators import filters, metrics
+from tenderlens.plans import indicators
 from tenderlens.sources.tables import read_tender_records
 
 
@@ -100,3 +103,9 @@ def test_supplier_concentration(spark):
     assert got["Petén"]["top_supplier"] == "A" and got["Petén"]["top_share"] == 0.75
     assert abs(got["Petén"]["hhi"] - 6250.0) < 1e-9
     assert got["Zacapa"]["top_supplier"] == "B" and abs(got["Zacapa"]["hhi"] - 5000.0) < 1e-9
+
+
+def test_load_report_ends_the_run_on_empty_input(spark, scratch):
+    tenders(spark).write.parquet(f"{scratch}/tender_records.parquet")
+    with pytest.raises(ValueError, match="no tender rows"):
+        indicators.load_report(spark, scratch)

@@ -113,3 +113,10 @@ def test_facet_options_order(spark):
     got = [(r["facet"], r["value"]) for r in facets.facet_options(df).collect()]
     assert got[:3] == [("year", "2019"), ("year", "2021"), ("year", "2024")]
     assert [f for f, _ in got] == sorted([f for f, _ in got], key=["year", "region", "department", "project_type", "status"].index)
+
+
+def test_amount_bounds_finer_than_cents_and_the_last_year(spark):
+    df = tenders(spark, {"amount": Decimal("10.00")}, {"amount": Decimal("10.01")})
+    assert Selection(amount_min=Decimal("10.001"), amount_max=Decimal("20")).apply(df).count() == 1
+    assert filters.filter_amount(df, "10", "10.009").count() == 1
+    assert Selection(years=[2024, 9999]).apply(df).count() == 2
