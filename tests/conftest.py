@@ -19,6 +19,9 @@ def tables_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library whatever folder the tests start from.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("tenderlens-tests")
@@ -44,6 +47,11 @@ def tables_dir_small() -> str:
     return os.path.join(tables_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables_dir_large() -> str:
+    return os.path.join(tables_root(), "sf0.1")
+
+
 @pytest.fixture()
 def scratch():
     """A fresh folder for files a test writes."""
