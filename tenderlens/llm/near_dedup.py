@@ -275,7 +275,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """``docs`` with one document of every component of near copies, all columns as they were."""
     dropped = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(dropped, F.col(id_col) == F.col("_gone"), "left_anti")
+    return docs.join(stored(dropped, "near-dropped"), F.col(id_col) == F.col("_gone"), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
