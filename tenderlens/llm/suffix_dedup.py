@@ -5,9 +5,9 @@ sorted by Larsson-Sadakane refinement, puts equal passages next to each other;
 Kasai's common prefixes tell which neighbours share enough bytes. That settles
 what repeats inside a shard, however often.
 
-Passages that other shards hold too are found through anchors: every passage
-names the smallest of its hashed byte runs, so equal passages name the same
-one. Only passages whose anchor occurs in several shards are sent on, each
+Every passage has an anchor, the smallest of its hashed byte runs, so equal
+passages have equal anchors. Text whose anchors occur once is left out of the
+suffix array. Passages whose anchor occurs in several shards are sent on, each
 shard sending a passage once, and are merged by binary search in the sorted
 lists of the shards.
 """
@@ -93,20 +93,21 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     moved_on = np.append(False, (neighbour[1:] == neighbour[:-1] + 1) & (neighbour[:-1] >= 0))
     moved_on[1:] &= data[:-1] == data[neighbour[1:] - 1]
     fresh = np.flatnonzero(~moved_on)
+    # Eight bytes from every position as one little-endian number, without a copy of the data.
     padded = np.append(data, np.zeros(8, np.uint8))
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    words = np.ndarray((n + 1,), "<u8", padded, strides=(1,))
     shared = np.zeros(n, np.int64)
     active = fresh[neighbour[fresh] >= 0]
+    other = neighbour[active]
     length = 0
     while len(active):
-        a, b = active + length, neighbour[active] + length
-        inside = np.maximum(a, b) < n
-        active, a, b = active[inside], a[inside], b[inside]
-        differs = words[a] != words[b]
-        stop = differs.any(axis=1)
-        shared[active] = length + np.where(stop, differs.argmax(axis=1), 8)
-        active = active[~stop]
+        differing = words[np.minimum(active + length, n)] ^ words[np.minimum(other + length, n)]
+        # The bits below the lowest one that differs; all 64 where none does.
+        same = (np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3).astype(np.int64)
+        shared[active] = length + same
         length += 8
+        more = (same == 8) & (np.maximum(active, other) + length < n)
+        active, other = active[more], other[more]
     shared = np.minimum(shared, n - np.maximum(np.arange(n), neighbour))
     begun = fresh[np.cumsum(~moved_on) - 1]
     return (shared[begun] - (np.arange(n) - begun))[order]
@@ -158,11 +159,31 @@ def anchors(data: np.ndarray, whole: np.ndarray, size: int) -> tuple[np.ndarray,
     return at, hashed[at]
 
 
+def repeats_in_shard(data: np.ndarray, whole: np.ndarray, size: int, at: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    """As ``repeats_inside``, sorting only the text around anchors (``at``, ``hashed``) that occur again."""
+    places = np.append(True, at[1:] != at[:-1])
+    every = np.sort(hashed[places])
+    again = np.unique(every[1:][every[1:] == every[:-1]])
+    repeated = np.zeros(len(data), bool)
+    if not len(again):
+        return repeated
+    position = np.flatnonzero(whole)[again[np.minimum(np.searchsorted(again, hashed), len(again) - 1)] == hashed]
+    starts = np.zeros(len(data), bool)
+    starts[position] = True
+    change = np.zeros(len(data) + 1, np.int64)
+    change[position] += 1
+    change[position + size] -= 1
+    kept = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+    repeated[kept] = repeats_inside(data[kept], starts[kept], size)
+    return repeated
+
+
 class Shard:
     """The texts of a shard laid end to end, in the order of their ids."""
 
     def __init__(self, rows: pd.DataFrame, size: int):
-        self.rows = rows.sort_values(["id", "text"], kind="stable")
+        # The order must be the same each time the shard is read, also for rows that repeat an id.
+        self.rows = rows.sort_values("id" if rows["id"].is_unique else ["id", "text"], kind="stable")
         texts = [t.encode() for t in self.rows["text"]]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -285,8 +306,11 @@ def remove_repeats(
     def passages_of(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows, min_bytes)
         name, ids = rows["shard"].iloc[0], shard.rows["id"].to_numpy()
-        repeated = repeats_inside(shard.data, shard.whole, min_bytes)
         columns = ["bucket", "shard", "ids", "doc", "start", "count_", "passages"]
+        if not shard.whole.any():
+            return pd.DataFrame(columns=columns)
+        at_anchor, hashed = anchors(shard.data, shard.whole, min_bytes)
+        repeated = repeats_in_shard(shard.data, shard.whole, min_bytes, at_anchor, hashed)
 
         def runs(at: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, ...]:
             first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(cut) != 0)))
@@ -299,12 +323,11 @@ def remove_repeats(
             found.append((name % buckets, name, None, doc.tobytes(), start.tobytes(), count.tobytes(), None))
         if len(held):
             elsewhere = np.sort(np.concatenate([np.frombuffer(b, np.uint64) for b in held["anchors"]]))
-            at, hashed = anchors(shard.data, shard.whole, min_bytes)
             near = np.minimum(np.searchsorted(elsewhere, hashed), len(elsewhere) - 1)
             position = np.flatnonzero(shard.whole)
             sent = (elsewhere[near] == hashed) & ~repeated[position]
             if sent.any():
-                first, doc, start, count = runs(position[sent], at[sent])
+                first, doc, start, count = runs(position[sent], at_anchor[sent])
                 for b, part in by_bucket(bucket_of(hashed[np.searchsorted(position, first)])):
                     size = count[part] + min_bytes - 1
                     take = np.repeat(first[part] - (np.cumsum(size) - size), size) + np.arange(size.sum())
