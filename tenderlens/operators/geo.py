@@ -34,11 +34,10 @@ def department_key(c: Column | str, fold_accents: bool = False) -> Column:
 
 
 def _points(gazetteer: DataFrame, fold_accents: bool) -> DataFrame:
-    points = gazetteer.select(
-        department_key("department", fold_accents).alias("_dept_key"),
-        F.col("lat").alias("_lat"),
-        F.col("lon").alias("_lon"),
-    )
+    # One point per key: of names that fold to the same one, the smallest.
+    first = F.min(F.struct("department", "lat", "lon"))
+    points = gazetteer.groupBy(department_key("department", fold_accents).alias("_dept_key")).agg(first.alias("_point"))
+    points = points.select("_dept_key", F.col("_point.lat").alias("_lat"), F.col("_point.lon").alias("_lon"))
     return checked_broadcast(points, what="gazetteer")
 
 
@@ -50,7 +49,7 @@ def locate(
 ) -> DataFrame:
     """Add ``lat``/``lon``: the department's point, else the fallback point.
 
-    A NULL department gets no coordinates. Gazetteer keys must be unique.
+    A NULL department gets no coordinates.
     """
     keyed = df.withColumn("_dept_key", department_key("department", fold_accents))
     joined = keyed.join(_points(gazetteer, fold_accents), "_dept_key", "left")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators import alerts, detail, facets, filters, geo, metrics
+from tenderlens.schema import TENDER_COLUMNS
 from tenderlens.selection import Selection
 from tenderlens.session import spread_if_coarse
 from tenderlens.sources import sinks
@@ -101,6 +102,7 @@ def report(
         "stale_pending_alert": alerts.stale_pending_alert(searched, as_of),
         "alert_counts": alerts.alert_counts(searched, as_of),
         "overall_summary": metrics.overall_summary(searched),
+        "export_filtered_tenders": filters.with_award_year(searched).select(*TENDER_COLUMNS, "award_year"),
     }
     path = sinks.export_csv(searched, export_dir, as_of) if export_dir else None
     return Dashboard(out, path, [filtered])
