@@ -9,16 +9,14 @@ import os
 
 import duckdb
 
-TABLES = ("tender_records", "tender_csv_files", "department_points", "saved_selections")
-
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(tables_dir):
+        if name.endswith(".parquet"):
+            path = os.path.join(tables_dir, name)
+            con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
