@@ -4,7 +4,9 @@
 
 ``tables_dir`` holds the Parquet tables (tender_records.parquet, ...).
 Without ``--out`` the first rows are printed; with it the full result is
-written in parallel. ``python -m tenderlens --list`` names every job.
+written in parallel. The job ``ingest_tender_exports`` takes the folder of the
+export files instead, loads them into the table ``--out``, and reports how many
+records it loaded and which files it rejected. ``python -m tenderlens --list`` names every job.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tenderlens.plans import filtering, formats, indicators, maps, outputs, saved_views
+from tenderlens.plans import analysis, filtering, formats, indicators, ingest, maps, outputs, saved_views
 
-MODULES = (indicators, filtering, maps, formats, saved_views, outputs)
-HELPERS = {"located", "tenders", "filtered_tenders", "gazetteer", "saved_views", "searched_sql"}
+MODULES = (analysis, indicators, filtering, maps, formats, saved_views, outputs)
+HELPERS = {"located", "tenders", "filtered_tenders", "gazetteer", "saved_views", "searched_sql", "view_dashboard"}
+INGEST = "ingest_tender_exports"
 
 
 def jobs() -> dict:
@@ -42,7 +45,13 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        print("\n".join(sorted([*registry, INGEST])))
+        return 0
+    if args.job == INGEST and args.tables_dir and args.out:
+        spark = SparkSession.builder.appName(f"tenderlens-{args.job}").getOrCreate()
+        result = ingest.ingest_tender_exports(spark, args.tables_dir, args.out)
+        print(f"{result.n_rows} records loaded into {result.path}")
+        result.rejected_files.show(args.rows, truncate=False)
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")

@@ -16,3 +16,10 @@ def test_runs_a_job(spark, tables_dir, scratch, capsys):
     assert main(["--list"]) == 0
     assert main(["kpis", tables_dir, "--out", scratch + "/kpis"]) == 0
     assert spark.read.parquet(scratch + "/kpis").count() == 1
+
+
+def test_ingest_reports_what_it_loaded(spark, scratch, capsys):
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("nog,descripcion\n1,ESCUELA\n2,PUENTE\n")
+    assert main(["ingest_tender_exports", scratch, "--out", scratch + "-table"]) == 0
+    assert capsys.readouterr().out.startswith("2 records loaded")
