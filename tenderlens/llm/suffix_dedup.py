@@ -19,8 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenderlens.llm.common import n_shards, read_table
 from tenderlens.llm.near_dedup import MULTIPLIER, mix
@@ -191,6 +193,19 @@ class Shard:
         self.owner = np.repeat(np.arange(len(texts)), self.sizes)
         end = (self.begin + self.sizes)[self.owner]
         self.whole = np.arange(len(self.data)) + size <= end
+        self.size = size
+
+    def covered(self, late: pd.DataFrame) -> np.ndarray:
+        """Which bytes the passages in ``late`` (``doc``, ``start``, ``count``) cover."""
+        change = np.zeros(len(self.data) + 1, np.int64)
+        for row in late[["doc", "start", "count"]].itertuples(index=False):
+            doc, start, count = (np.frombuffer(x, np.int64) for x in row)
+            np.add.at(change, self.begin[doc] + start, 1)
+            np.add.at(change, self.begin[doc] + start + count + self.size - 1, -1)
+        return np.cumsum(change[:-1]) > 0
+
+    def remainders(self, gone: np.ndarray) -> list[bytes]:
+        return [self.data[b : b + s][~gone[b : b + s]].tobytes() for b, s in zip(self.begin, self.sizes, strict=True)]
 
 
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -270,27 +285,23 @@ def later_passages(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["shard", "doc", "start", "count"])
 
 
-def remove_repeats(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    min_bytes: int = MIN_BYTES,
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
-    """Every text without the passages of ``min_bytes`` bytes that also start earlier.
+def n_buckets(shards: int, shard_bytes: int) -> int:
+    return max(1, math.ceil(shards * shard_bytes / BUCKET_BYTES))
 
-    Earlier means in a document with a smaller id, or before in the same one. A
-    byte goes if any such passage covers it; passages are judged on the texts as
-    they came. Columns: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
-    runs) and ``kept`` (the remaining bytes in UTF-8, which may begin or end
-    inside a character). Ids are whole numbers; null ids come last. A null text
-    counts as empty. Of repeated rows the first stays. Other columns are not read.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+
+def numbered(docs: DataFrame, id_col: str, text_col: str, shard_bytes: int) -> tuple[int, Column, Column]:
+    """The number of shards, each row's shard, and its id as a number that is never null."""
     shards = n_shards(docs, F.col(text_col), shard_bytes)
-    buckets = max(1, math.ceil(shards * shard_bytes / BUCKET_BYTES))
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    texts = docs.select(F.pmod(F.xxhash64(number), F.lit(shards)).alias("shard"), number.alias("id"), text.alias("text"))
+    return shards, F.pmod(F.xxhash64(number), F.lit(shards)), number
+
+
+def repeated_passages(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """The passages of (``shard``, ``id``, ``text``) that also start earlier, as runs for each shard.
+
+    ``doc`` is a text's place in its ``Shard``, ``start`` the first byte and
+    ``count`` how many passages start one after the other.
+    """
 
     def bucket_of(hashed: np.ndarray) -> np.ndarray:
         return (mix(hashed) % np.uint64(buckets)).astype(np.int64)
@@ -338,14 +349,45 @@ def remove_repeats(
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         return later_passages(rows.assign(count=rows["count_"]), min_bytes)
 
+    runs = "doc binary, start binary, count binary"
+    named = texts.groupBy("shard").applyInPandas(anchors_of, "bucket long, shard long, anchors binary")
+    held = named.groupBy("bucket").applyInPandas(shared_anchors, "shard long, anchors binary")
+    passages = (
+        texts.groupBy("shard")
+        .cogroup(held.groupBy("shard"))
+        .applyInPandas(
+            passages_of,
+            "bucket long, shard long, ids binary, doc binary, start binary, count_ binary, passages binary",
+        )
+    )
+    late = passages.groupBy("bucket").applyInPandas(settle, f"shard long, {runs}")
+    return late
+
+
+def remove_repeats(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """Every text without the passages of ``min_bytes`` bytes that also start earlier.
+
+    Earlier means in a document with a smaller id, or before in the same one. A
+    byte goes if any such passage covers it; passages are judged on the texts as
+    they came. Columns: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
+    runs) and ``kept`` (the remaining bytes in UTF-8, which may begin or end
+    inside a character). Ids are whole numbers; null ids come last. A null text
+    counts as empty. Of repeated rows the first stays. Other columns are not read.
+    """
+    shards, shard_of, number = numbered(docs, id_col, text_col, shard_bytes)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(shard_of.alias("shard"), number.alias("id"), text.alias("text"))
+    late = repeated_passages(texts, min_bytes, n_buckets(shards, shard_bytes))
+
     def cut(rows: pd.DataFrame, late: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows, min_bytes)
-        change = np.zeros(len(shard.data) + 1, np.int64)
-        for row in late.itertuples(index=False):
-            doc, start, count = (np.frombuffer(x, np.int64) for x in (row[1], row[2], row[3]))
-            np.add.at(change, shard.begin[doc] + start, 1)
-            np.add.at(change, shard.begin[doc] + start + count + min_bytes - 1, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = shard.covered(late)
         bounds = np.append(gone[:1], gone[1:] & (~gone[:-1] | (np.diff(shard.owner) != 0)))
         n = len(shard.sizes)
         return pd.DataFrame(
@@ -354,22 +396,10 @@ def remove_repeats(
                 "n_bytes": shard.sizes,
                 "n_removed": np.bincount(shard.owner[gone], minlength=n),
                 "n_spans": np.bincount(shard.owner[bounds], minlength=n),
-                "kept": [shard.data[b : b + s][~gone[b : b + s]].tobytes() for b, s in zip(shard.begin, shard.sizes, strict=True)],
+                "kept": shard.remainders(gone),
             }
         )
 
-    runs = "doc binary, start binary, count binary"
-    named = texts.groupBy("shard").applyInPandas(anchors_of, "bucket long, shard long, anchors binary")
-    held = named.groupBy("bucket").applyInPandas(shared_anchors, "shard long, anchors binary")
-    passages = (
-        texts.groupBy("shard")
-        .cogroup(held.groupBy("shard"))
-        .applyInPandas(
-            passages_of,
-            "bucket long, shard long, ids binary, doc binary, start binary, count_ binary, passages binary",
-        )
-    )
-    late = passages.groupBy("bucket").applyInPandas(settle, f"shard long, {runs}")
     result = (
         texts.groupBy("shard")
         .cogroup(late.groupBy("shard"))
@@ -378,17 +408,44 @@ def remove_repeats(
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts, all other columns as they were.
 
     Parts of characters at a cut are dropped with it, and so are documents of
-    which nothing is left. Texts without a repeated passage are untouched.
+    which nothing is left. Texts without a repeated passage are untouched. Every
+    row is cut for itself, so ids may repeat or be null.
     """
-    left = remove_repeats(docs, id_col, text_col, **options).where("n_removed > 0")
-    cut = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = left.select(F.col(id_col).alias("_id"), cut.alias("_cut"))
-    joined = docs.join(left, F.col(id_col) == F.col("_id"), "left").where("_cut is null or _cut != ''")
-    return joined.select(*[F.coalesce("_cut", text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    shards, shard_of, number = numbered(docs, id_col, text_col, shard_bytes)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(shard_of.alias("shard"), number.alias("id"), text.alias("text"))
+    late = repeated_passages(texts, min_bytes, n_buckets(shards, shard_bytes))
+    # Whole rows travel with their texts, under names that cannot clash.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    rows = docs.select(shard_of.alias("shard"), number.alias("id"), *[F.col(c).alias(n) for c, n in zip(docs.columns, names)])
+    at_text = names[docs.columns.index(text_col)]
+
+    def cut(rows: pa.Table, late: pa.Table) -> pa.Table:
+        texts = rows[at_text].to_pylist()
+        shard = Shard(pd.DataFrame({"id": rows["id"].to_numpy(), "text": [t or "" for t in texts]}), min_bytes)
+        gone = shard.covered(late.to_pandas())
+        changed = np.bincount(shard.owner[gone], minlength=len(texts)) > 0
+        for row, differs, left in zip(shard.rows.index, changed, shard.remainders(gone), strict=True):
+            if differs:
+                texts[row] = left.decode(errors="ignore")
+        stays = np.ones(len(texts), bool)
+        stays[shard.rows.index[changed]] = [texts[row] != "" for row in shard.rows.index[changed]]
+        place = rows.schema.get_field_index(at_text)
+        result = rows.set_column(place, rows.schema.field(place), pa.array(texts, rows.schema.field(place).type))
+        return result.select(names).filter(pa.array(stays))
+
+    schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, docs.schema, strict=True)])
+    return rows.groupBy("shard").cogroup(late.groupBy("shard")).applyInArrow(cut, schema).toDF(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

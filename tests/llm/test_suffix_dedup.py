@@ -64,3 +64,12 @@ def test_whole_rows_null_ids_and_empty_table(frame):
     kept = {str(r["doc_id"]) + (r["text"] or "") for r in S.cut_repeats(docs).collect()}
     assert kept == {"1" + long, "2x", "None", "Noney"}
     assert S.remove_repeats(frame()).count() == 0
+
+
+@pytest.mark.parametrize("shard_bytes", [200, 10**6])
+def test_rows_with_repeated_and_null_ids_are_cut_one_by_one(frame, shard_bytes):
+    rnd = random.Random(8)
+    a, b, c = ("".join(rnd.choice("abcdefgh ") for _ in range(150)) for _ in range(3))
+    docs = frame((1, a), (1, a), (2, b + "<"), (2, b + ">"), (None, "x" + c), (None, "y" + c), (None, a + "z"))
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in S.cut_repeats(docs, shard_bytes=shard_bytes).collect())
+    assert kept == [(0, "x" + c), (0, "y"), (0, "z"), (1, a), (2, ">"), (2, b + "<")]
