@@ -9,7 +9,9 @@ Every passage has an anchor, the smallest of its hashed byte runs, so equal
 passages have equal anchors. Text whose anchors occur once is left out of the
 suffix array. Passages whose anchor occurs in several shards are sent on, each
 shard sending a passage once, and are merged by binary search in the sorted
-lists of the shards.
+lists of the shards. An anchor can lie in many different passages, as where a
+common passage begins and ends in many documents; the passages of such an anchor
+are spread by their own hashes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ MIN_BYTES = 100
 SHARD_BYTES = 1_400_000
 # Bytes of text whose anchors and passages are compared in one group.
 BUCKET_BYTES = 8 << 20
+# Passages of one anchor that are compared in one group.
+ANCHOR_PASSAGES = 1 << 20
 NO_ID = (1 << 63) - 1
 
 
@@ -216,18 +220,47 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(buckets[part[0]]), part
 
 
-def shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of the anchors of several shards, those that more than one shard holds, for each of these."""
+def counted_anchors(shard: Shard, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors of a shard and how many different passages each has at most.
+
+    An anchor at one place has fewer passages than they have bytes; only where
+    there are more, equal passages are told apart.
+    """
+    first = np.flatnonzero(np.append(True, hashed[1:] != hashed[:-1]))
+    lengths = np.diff(np.append(first, len(hashed)))
+    names, run = np.unique(hashed[first], return_inverse=True)
+    counts = np.bincount(run, lengths).astype(np.uint32)
+    many = counts > shard.size
+    if many.any():
+        chosen = np.flatnonzero(np.repeat(many[run], lengths))
+        passages = run_hashes(shard.data, shard.size)[np.flatnonzero(shard.whole)[chosen]]
+        _, different = np.unique(passages, return_index=True)
+        anchor = np.repeat(run, lengths)[chosen[different]]
+        counts[many] = np.bincount(anchor, minlength=len(names))[many]
+    return names, counts
+
+
+def shared_anchors(rows: pd.DataFrame, most: int) -> pd.DataFrame:
+    """Of the anchors of several shards, those that more than one shard holds, for each of these.
+
+    ``shares`` tells over how many groups an anchor's passages are spread, so that each has about ``most``.
+    """
     each = [np.frombuffer(b, np.uint64) for b in rows["anchors"]]
     every = np.sort(np.concatenate(each))
     several = np.unique(every[1:][every[1:] == every[:-1]])
-    found = []
-    for shard, own in zip(rows["shard"], each, strict=True):
-        at = np.minimum(np.searchsorted(several, own), max(len(several) - 1, 0))
-        held = own[several[at] == own] if len(several) else own[:0]
-        if len(held):
-            found.append((shard, held.tobytes()))
-    return pd.DataFrame(found, columns=["shard", "anchors"])
+    if not len(several):
+        return pd.DataFrame(columns=["shard", "anchors", "shares"])
+    total, found = np.zeros(len(several), np.int64), []
+    for shard, own, counts in zip(rows["shard"], each, rows["counts"], strict=True):
+        at = np.minimum(np.searchsorted(several, own), len(several) - 1)
+        held = several[at] == own
+        total[at[held]] += np.frombuffer(counts, np.uint32)[held]
+        if held.any():
+            found.append((shard, at[held]))
+    shares = -(-total // most)
+    return pd.DataFrame(
+        [(shard, several[at].tobytes(), shares[at].tobytes()) for shard, at in found], columns=["shard", "anchors", "shares"]
+    )
 
 
 def merged(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
@@ -258,10 +291,12 @@ def later_passages(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     number = 0
     for row in rows.itertuples(index=False):
         doc, start, count = (np.frombuffer(x, np.int64) for x in (row.doc, row.start, row.count_))
-        data = np.frombuffer(row.passages, np.uint8)
-        begin = np.cumsum(count + size - 1) - (count + size - 1)
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        hashed = run_hashes(data, size)[np.repeat(begin, count) + within]
+        if row.hashed:
+            hashed = np.frombuffer(row.passages, np.uint64)
+        else:
+            begin = np.cumsum(count + size - 1) - (count + size - 1)
+            hashed = run_hashes(np.frombuffer(row.passages, np.uint8), size)[np.repeat(begin, count) + within]
         at = np.repeat(start, count) + within
         order = np.argsort(hashed)
         numbers = np.arange(number, number + len(at))
@@ -296,12 +331,13 @@ def numbered(docs: DataFrame, id_col: str, text_col: str, shard_bytes: int) -> t
     return shards, F.pmod(F.xxhash64(number), F.lit(shards)), number
 
 
-def repeated_passages(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
-    """The passages of (``shard``, ``id``, ``text``) that also start earlier, as runs for each shard.
+def passages_to_compare(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """The passages of (``shard``, ``id``, ``text``) that other shards may hold too, by ``bucket``.
 
-    ``doc`` is a text's place in its ``Shard``, ``start`` the first byte and
-    ``count`` how many passages start one after the other.
+    Equal passages of different shards are in the same bucket. Those known to
+    repeat inside their shard come along without their bytes.
     """
+    anchor_passages = ANCHOR_PASSAGES
 
     def bucket_of(hashed: np.ndarray) -> np.ndarray:
         return (mix(hashed) % np.uint64(buckets)).astype(np.int64)
@@ -310,14 +346,19 @@ def repeated_passages(texts: DataFrame, min_bytes: int, buckets: int) -> DataFra
         shard = Shard(rows, min_bytes)
         found = []
         if shard.whole.any():
-            hashed = np.unique(anchors(shard.data, shard.whole, min_bytes)[1])
-            found = [(b, rows["shard"].iloc[0], hashed[part].tobytes()) for b, part in by_bucket(bucket_of(hashed))]
-        return pd.DataFrame(found, columns=["bucket", "shard", "anchors"])
+            _, hashed = anchors(shard.data, shard.whole, min_bytes)
+            names, counts = counted_anchors(shard, hashed)
+            name = rows["shard"].iloc[0]
+            found = [(b, name, names[part].tobytes(), counts[part].tobytes()) for b, part in by_bucket(bucket_of(names))]
+        return pd.DataFrame(found, columns=["bucket", "shard", "anchors", "counts"])
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        return shared_anchors(rows, anchor_passages)
 
     def passages_of(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows, min_bytes)
         name, ids = rows["shard"].iloc[0], shard.rows["id"].to_numpy()
-        columns = ["bucket", "shard", "ids", "doc", "start", "count_", "passages"]
+        columns = ["bucket", "shard", "ids", "doc", "start", "count_", "passages", "hashed"]
         if not shard.whole.any():
             return pd.DataFrame(columns=columns)
         at_anchor, hashed = anchors(shard.data, shard.whole, min_bytes)
@@ -331,37 +372,58 @@ def repeated_passages(texts: DataFrame, min_bytes: int, buckets: int) -> DataFra
         found = []
         if len(at := np.flatnonzero(repeated)):
             _, doc, start, count = runs(at, shard.owner[at])
-            found.append((name % buckets, name, None, doc.tobytes(), start.tobytes(), count.tobytes(), None))
+            found.append((name % buckets, name, None, doc.tobytes(), start.tobytes(), count.tobytes(), None, False))
         if len(held):
-            elsewhere = np.sort(np.concatenate([np.frombuffer(b, np.uint64) for b in held["anchors"]]))
+            elsewhere = np.concatenate([np.frombuffer(b, np.uint64) for b in held["anchors"]])
+            order = np.argsort(elsewhere)
+            elsewhere = elsewhere[order]
+            shares = np.concatenate([np.frombuffer(b, np.int64) for b in held["shares"]])[order]
             near = np.minimum(np.searchsorted(elsewhere, hashed), len(elsewhere) - 1)
             position = np.flatnonzero(shard.whole)
             sent = (elsewhere[near] == hashed) & ~repeated[position]
+            spread = sent & (shares[near] > 1)
+            sent &= ~spread
+            if spread.any():
+                at = position[spread]
+                doc = shard.owner[at]
+                own = run_hashes(shard.data, min_bytes)[at]
+                share = own % shares[near[spread]].astype(np.uint64)
+                for b, part in by_bucket(bucket_of(hashed[spread] + share * MULTIPLIER)):
+                    packed = (x[part].tobytes() for x in (ids[doc], doc, at - shard.begin[doc], np.ones_like(at), own))
+                    found.append((b, name, *packed, True))
             if sent.any():
                 first, doc, start, count = runs(position[sent], at_anchor[sent])
                 for b, part in by_bucket(bucket_of(hashed[np.searchsorted(position, first)])):
                     size = count[part] + min_bytes - 1
                     take = np.repeat(first[part] - (np.cumsum(size) - size), size) + np.arange(size.sum())
                     packed = (x[part].tobytes() for x in (ids[doc], doc, start, count))
-                    found.append((b, name, *packed, shard.data[take].tobytes()))
+                    found.append((b, name, *packed, shard.data[take].tobytes(), False))
         return pd.DataFrame(found, columns=columns)
 
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        return later_passages(rows.assign(count=rows["count_"]), min_bytes)
-
-    runs = "doc binary, start binary, count binary"
-    named = texts.groupBy("shard").applyInPandas(anchors_of, "bucket long, shard long, anchors binary")
-    held = named.groupBy("bucket").applyInPandas(shared_anchors, "shard long, anchors binary")
-    passages = (
+    named = texts.groupBy("shard").applyInPandas(anchors_of, "bucket long, shard long, anchors binary, counts binary")
+    held = named.groupBy("bucket").applyInPandas(shared, "shard long, anchors binary, shares binary")
+    return (
         texts.groupBy("shard")
         .cogroup(held.groupBy("shard"))
         .applyInPandas(
             passages_of,
-            "bucket long, shard long, ids binary, doc binary, start binary, count_ binary, passages binary",
+            "bucket long, shard long, ids binary, doc binary, start binary, count_ binary, passages binary, hashed boolean",
         )
     )
-    late = passages.groupBy("bucket").applyInPandas(settle, f"shard long, {runs}")
-    return late
+
+
+def repeated_passages(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """The passages of (``shard``, ``id``, ``text``) that also start earlier, as runs for each shard.
+
+    ``doc`` is a text's place in its ``Shard``, ``start`` the first byte and
+    ``count`` how many passages start one after the other.
+    """
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        return later_passages(rows.assign(count=rows["count_"]), min_bytes)
+
+    passages = passages_to_compare(texts, min_bytes, buckets)
+    return passages.groupBy("bucket").applyInPandas(settle, "shard long, doc binary, start binary, count binary")
 
 
 def remove_repeats(

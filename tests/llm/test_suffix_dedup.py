@@ -73,3 +73,18 @@ def test_rows_with_repeated_and_null_ids_are_cut_one_by_one(frame, shard_bytes):
     docs = frame((1, a), (1, a), (2, b + "<"), (2, b + ">"), (None, "x" + c), (None, "y" + c), (None, a + "z"))
     kept = sorted((r["doc_id"] or 0, r["text"]) for r in S.cut_repeats(docs, shard_bytes=shard_bytes).collect())
     assert kept == [(0, "x" + c), (0, "y"), (0, "z"), (1, a), (2, ">"), (2, b + "<")]
+
+
+def test_passages_of_a_common_anchor_are_spread(frame, monkeypatch):
+    monkeypatch.setattr(S, "ANCHOR_PASSAGES", 100)
+    rnd = random.Random(5)
+    common = "".join(rnd.choice("abcdefgh ") for _ in range(70))
+    texts = {i: "".join(rnd.choice("ijklmn ") for _ in range(80)) + common + f"{i % 7}" * 70 for i in range(200)}
+    docs = frame(*texts.items())
+    found = S.remove_repeats(docs, min_bytes=60, shard_bytes=2000).collect()
+    assert {r[0]: (*r[1:4], bytes(r[4])) for r in found} == remaining(texts, 60)
+    rows = docs.selectExpr("doc_id % 20 shard", "doc_id id", "text")
+    sizes: dict[int, int] = {}
+    for r in S.passages_to_compare(rows, 60, 1000).where("passages is not null").collect():
+        sizes[r["bucket"]] = sizes.get(r["bucket"], 0) + int(np.frombuffer(r["count_"], np.int64).sum())
+    assert sum(sizes.values()) > 3000 and max(sizes.values()) < 400
