@@ -32,7 +32,9 @@ COORDINATES = 252
 MISSED = 1e-6
 # Text bytes that are compared in one task.
 BLOCK_BYTES = 12 << 20
+# Documents of a block that stand for it when blocks are joined, and the part of a block's bytes they may have.
 BRIDGE_DOCS = 32
+BRIDGE_BLOCKS = 4
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -180,35 +182,57 @@ def confirmed_links(placed: DataFrame, n_words: int, percent: int) -> DataFrame:
     return placed.groupBy("task").applyInPandas(compare, schema)
 
 
-def links_across_blocks(members: DataFrame, links: DataFrame, n_words: int, percent: int) -> DataFrame:
+def neighbours(heads: DataFrame, block_bytes: int) -> DataFrame:
+    """``heads`` (``group``, ``block``, ``bytes``) with ``joined``, the number of the task that compares them.
+
+    A task takes as many neighbouring blocks as fit ``block_bytes``, and two at
+    least. Groups of which one block is left are done.
+    """
+    blocks = heads.groupBy("group", "block").agg(F.sum("bytes").alias("bytes"))
+    widest = blocks.groupBy("group").agg(F.max("bytes").alias("widest"), F.max("block").alias("last"))
+    at_once = F.greatest(F.lit(2), F.floor(F.lit(block_bytes) / F.greatest("widest", F.lit(1))))
+    return heads.join(widest.where("last > 0"), "group").withColumn("joined", F.floor(F.col("block") / at_once)).drop("widest", "last")
+
+
+def links_across_blocks(members: DataFrame, links: DataFrame, n_words: int, percent: int, block_bytes: int) -> DataFrame:
     """Links between blocks of the candidate groups that are too large for one task.
 
-    A few documents of every part found so far are compared first, which joins
-    the blocks' main parts. What is still outside its group's largest part is
+    A few documents of every block's largest part are compared first, in rounds:
+    neighbouring blocks whose documents fit one task are joined and count as one
+    block from then on. What is still outside its group's largest part is
     then compared with every block. Documents inside that part hang together
     already, so no link that matters is left out.
     """
 
-    def labelled(known: DataFrame) -> DataFrame:
+    def labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
         label = components(known).select(F.col("node").alias("id"), F.col("component").alias("label"))
-        return members.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
-
-    some = Window.partitionBy("group", "block", "label").orderBy(F.xxhash64("id"), "id")
-    heads = labelled(links).withColumn("at", F.row_number().over(some)).where(F.col("at") <= BRIDGE_DOCS)
-    size = Window.partitionBy("group", "block")
-    # The largest part of every block; the others are compared with everything below.
-    parts = labelled(links).groupBy("group", "block", "label").agg(F.count("*").alias("n"))
-    main = parts.withColumn("most", F.max(F.struct("n", "label")).over(size)).where("label = most.label")
-    bridge = heads.join(main.select("group", "block", "label"), ["group", "block", "label"]).select(
-        "id", "text", F.col("group").alias("part"), F.xxhash64("group").alias("task")
-    )
-    links = stored(links.unionByName(confirmed_links(bridge, n_words, percent)), "near-bridges")
-
-    now = stored(labelled(links), "near-labelled")
+        return rows.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+    def heads_of(rows: DataFrame) -> DataFrame:
+        """Of each block's largest part one document, and more while they are few and small."""
+        parts = rows.groupBy("group", "block", "label").agg(F.count("*").alias("n"))
+        main = parts.groupBy("group", "block").agg(F.max(F.struct("n", "label"))["label"].alias("label"))
+        order = Window.partitionBy("group", "block").orderBy(F.xxhash64("id"), "id")
+        so_far = F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        heads = rows.join(main, ["group", "block", "label"]).withColumns({"at": F.row_number().over(order), "so_far": so_far})
+        few = (F.col("at") <= BRIDGE_DOCS) & (F.col("so_far") <= block_bytes / BRIDGE_BLOCKS)
+        return heads.where((F.col("at") == 1) | few).select("id", "group", "block", "bytes")
+
+    sizes = members.select("id", "group", "block", F.octet_length("text").cast("long").alias("bytes"))
+    heads = stored(heads_of(labelled(sizes, links)), "near-heads")
+    while heads.agg(F.max("block")).first()[0]:
+        bridge = stored(neighbours(heads, block_bytes), "near-neighbours")
+        part = F.xxhash64("group", "joined")
+        texts = members.select("id", "text").join(bridge.select("id", part.alias("part"), part.alias("task")), "id")
+        links = stored(links.unionByName(confirmed_links(texts, n_words, percent)), "near-bridges")
+        joined = bridge.select("id", "group", F.col("joined").alias("block"), "bytes")
+        heads = stored(heads_of(labelled(joined, links)), "near-heads")
+
+    now = stored(labelled(members, links), "near-labelled")
     parts = now.groupBy("group", "label").agg(F.count("*").alias("n"))
     main = parts.groupBy("group").agg(F.max(F.struct("n", "label")).alias("most"))
     rest = now.join(main, "group").where("label != most.label").select("id", "text", "group", "blocks", "block")
-    shares = rest.groupBy("group").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("shares"))
+    shares = rest.groupBy("group").agg(F.ceil(F.sum(F.octet_length("text")) / block_bytes).alias("shares"))
     rest = rest.join(shares, "group").withColumn("share", F.pmod(F.xxhash64("id", F.lit(1)), "shares"))
     spread = rest.select("id", "text", "group", "share", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
     blocks = members.join(shares, "group").select(
@@ -258,7 +282,7 @@ def near_duplicates(
     links = stored(confirmed_links(placed, n_words, percent), "near-links")
     if (total[1] or 0) > block_bytes:
         large = members.where("blocks > 1").select("id", "text", "group", "blocks", "block")
-        links = links_across_blocks(large, links, n_words, percent)
+        links = links_across_blocks(large, links, n_words, percent, block_bytes)
     found = components(links).select(F.col("node").alias("first_id"), F.col("component"))
     classes = sets.select("set_key", F.col("id").alias("first_id")).join(found, "first_id", "left")
     classes = stored(classes.select("set_key", F.coalesce("component", "first_id").alias("component_id")), "near-classes")

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tenderlens.llm import near_dedup
 from tenderlens.llm.near_dedup import COORDINATES, drop_near_duplicates, near_duplicates, sketch
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -63,6 +64,23 @@ def test_groups_larger_than_a_block(frame):
     assert {r["doc_id"]: r["component_id"] for r in found} == components(texts, 3, 85)
 
 
+def test_no_task_grows_with_its_group(frame, monkeypatch):
+    rnd = random.Random(4)
+    words = [f"w{rnd.randint(0, 500)}" for _ in range(80)]
+    docs = frame(*((i, " ".join([*words, f"own{i}"])) for i in range(150)))
+    largest, compare = [], near_dedup.confirmed_links
+
+    def measured(placed, *options):
+        sizes = placed.groupBy("task").agg({"text": "count"}).toDF("task", "n")
+        largest.append(sizes.agg({"n": "max"}).first()[0] or 0)
+        return compare(placed, *options)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", measured)
+    found = near_duplicates(docs, block_bytes=3000).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert len(largest) > 2 and max(largest) < 25
+
+
 def test_every_coordinate_is_filled_and_agrees_as_often_as_sets_do():
     rng = np.random.default_rng(3)
     for n in (1, 2, 10, 1000):
