@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +64,7 @@ class Pieces:
     def __init__(self, texts: list[str]):
         names: list[str] = []
         code = PieceCodes(names)
+        self.names = names
         self.coded = [np.array([code[p] for p in t.split()], np.int64) for t in texts]
         letters = [LETTERS.search(p) is not None for p in names]
         marks = [
@@ -70,8 +72,12 @@ class Pieces:
             for p, a in zip(names, letters, strict=True)
         ]
         self.marks = np.array(marks, float).reshape(-1, 5)
-        hashed = [(zlib.crc32(p.lower().encode()), zlib.crc32(b"shape " + shape(p).encode())) for p in names]
-        self.features = np.array(hashed, np.int64).reshape(-1, 2) % BUCKETS
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        """What only the scorer sees in a word."""
+        hashed = [(zlib.crc32(p.lower().encode()), zlib.crc32(b"shape " + shape(p).encode())) for p in self.names]
+        return np.array(hashed, np.int64).reshape(-1, 2) % BUCKETS
 
     def measures(self) -> np.ndarray:
         """Per text the measures of RULES, all between 0 and 1."""
