@@ -1,7 +1,7 @@
 """BPE encoding and decoding over bytes, with a pair occurrence index.
 
-Each task takes its texts a slice at a time and keeps the distinct space-delimited
-pieces of a slice. Their bytes form one array of symbols. An index maps the
+Each task takes its texts a slice at a time and encodes the distinct space-delimited
+pieces that are new in a slice. Their bytes form one array of symbols. An index maps the
 rank of every mergeable pair to all positions where the pair occurs; active
 ranks are applied in ascending order, each at all its positions at once, and
 only the neighbours of merged symbols enter the index anew. A trained
@@ -33,6 +33,7 @@ WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PIECES = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 IRREGULAR_SPACE = re.compile(r" (?:\s|\Z)")
 SLICE_CHARS = 4_000_000
+KEPT_IDS = 2_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -161,18 +162,25 @@ class PieceCodes(dict):
 
 
 class Encoder:
-    """Encodes slices of texts; nothing is kept from one slice to the next."""
+    """Encodes slices of texts; the ids of distinct pieces are kept for the next slices, up to ``KEPT_IDS``."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.forget()
+
+    def forget(self) -> None:
+        self.pieces: list[str] = []
+        self.plain, self.spaced = PieceCodes(self.pieces), PieceCodes(self.pieces, " ")
+        self.ids, self.begin = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces: list[str] = []
-        plain, spaced = PieceCodes(pieces), PieceCodes(pieces, " ")
-        coded = [np.array(self.codes(text, plain, spaced), np.int64) for text in texts]
-        ids, begin = self.encode_pieces(pieces)
-        ids = ids.astype("<u4")
-        return [take_runs(ids, begin, codes) for codes in coded]
+        if len(self.ids) > KEPT_IDS:
+            self.forget()
+        coded = [np.array(self.codes(text, self.plain, self.spaced), np.int64) for text in texts]
+        ids, begin = self.encode_pieces(self.pieces[len(self.begin) - 1 :])
+        self.begin = np.append(self.begin, len(self.ids) + begin[1:])
+        self.ids = np.append(self.ids, ids.astype("<u4"))
+        return [take_runs(self.ids, self.begin, codes) for codes in coded]
 
     def codes(self, text: str, plain: PieceCodes, spaced: PieceCodes) -> list[int]:
         split = self.vocabulary.special_split
