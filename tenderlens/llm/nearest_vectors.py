@@ -23,7 +23,7 @@ from tenderlens.llm.common import read_table, stored
 from tenderlens.llm.vector_codes import is_usable
 
 # Vectors from which the partitions are learned, about.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 HALVINGS = 5
 LINKS = 10
 # Part of the neighbours of held-out vectors that must lie in the partitions searched.
@@ -52,14 +52,14 @@ def units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def neighbour_graph(sample: np.ndarray, links: int) -> np.ndarray:
-    """The ``links`` nearest other vectors of each vector of the sample."""
-    found = []
-    for start in range(0, len(sample), 1000):
-        near = sample[start : start + 1000] @ sample.T
-        near[np.arange(len(near)), start + np.arange(len(near))] = -np.inf
-        found.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
-    return np.concatenate(found)
+def linked(queries: np.ndarray, rows: np.ndarray, links: int) -> np.ndarray:
+    """The ``links`` rows nearest to each query, itself not counted."""
+    found = np.empty((len(queries), links), np.int64)
+    for start in range(0, len(queries), 200):
+        near = queries[start : start + 200] @ rows.T
+        near[near > 1 - 1e-9] = -1
+        found[start : start + 200] = np.argpartition(near, -links, axis=1)[:, -links:]
+    return found
 
 
 def halved(graph: np.ndarray, halvings: int) -> np.ndarray:
@@ -95,7 +95,7 @@ def learn_router(sample: np.ndarray, halvings: int = HALVINGS, target: float = T
         return Router(np.zeros((sample.shape[1], 1)), np.zeros(1), 1)
     held_out = np.arange(len(sample)) % 8 == 0
     train = sample[~held_out]
-    graph = neighbour_graph(train, LINKS)
+    graph = linked(train, train, LINKS)
     part = halved(graph, halvings)
     wanted = np.zeros((len(train), n_parts))
     np.add.at(wanted, (np.repeat(np.arange(len(train)), LINKS + 1), part[np.c_[np.arange(len(train)), graph]].ravel()), 1)
@@ -114,7 +114,7 @@ def learn_router(sample: np.ndarray, halvings: int = HALVINGS, target: float = T
     router = Router(weights, bias, n_parts)
     home = router.ranked(train)[:, 0]
     queries = sample[held_out]
-    near = np.argpartition(-(queries @ train.T), LINKS - 1, axis=1)[:, :LINKS]
+    near = linked(queries, train, LINKS)
     probes = np.argsort(router.ranked(queries), axis=1)  # when each partition's turn comes
     turn = np.sort(np.take_along_axis(probes, home[near], axis=1).ravel())
     return router._replace(n_probe=int(turn[int(np.ceil(target * len(turn))) - 1]) + 1)
