@@ -17,10 +17,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.llm.bpe import slices
@@ -31,7 +32,7 @@ LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1
 # Closes every word, so that no word is the start of another.
 END = "\n"
 # Distinct words that a task holds before it passes their counts on.
-HELD_WORDS = 300_000
+HELD_WORDS = 100_000
 # Factors of the numbers that stand for nodes; any odd 64-bit numbers do.
 LETTER_FACTOR, PLACE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
@@ -84,42 +85,54 @@ def nodes(ids: np.ndarray, words: list[str], backward: bool) -> pd.DataFrame:
 
 
 def walks(words: DataFrame) -> DataFrame:
-    """Each word's text in each direction, with the nodes on its path where words part (``forks``, in order)."""
+    """The nodes on each word's path, in each direction, where words part.
+
+    Columns: the word as read on that path (``text``), ``backward``,
+    ``position``, ``node``, and the next such node as ``next_position`` and ``child``.
+    """
 
     def path(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in slices(batch["word"], 1_000_000):
+            for part in slices(batch["word"], 100_000):
                 ids, own = batch["id"].to_numpy()[part], batch["word"].iloc[part].tolist()
                 yield nodes(ids, own, backward=False)
                 yield nodes(ids, own, backward=True)
 
     paths = words.select("id", "word").mapInPandas(path, "id long, backward boolean, position int, node long, letter int")
     forks = paths.groupBy("node").agg(F.min("letter").alias("a"), F.max("letter").alias("b")).where("a != b").select("node")
-    own = paths.join(forks, "node").groupBy("id", "backward").agg(
-        F.sort_array(F.collect_list(F.struct("position", "node"))).alias("forks")
-    )
+    onward = Window.partitionBy("id", "backward").orderBy("position")
     text = F.concat(F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word")), F.lit(END))
-    return own.join(words, "id").select(text.alias("text"), "backward", "forks")
+    return (
+        paths.drop("letter")
+        .join(forks, "node")
+        .repartition("id")
+        .withColumns({"next_position": F.lead("position").over(onward), "child": F.lead("node").over(onward)})
+        .join(words, "id")
+        .select(text.alias("text"), "backward", "position", "node", "next_position", "child")
+    )
 
 
 def edges(walked: DataFrame) -> DataFrame:
-    """``node``, ``label``, the node ``child`` it leads to or, at the end of a word, that word as ``leaf``."""
-    steps = walked.select("text", "forks", F.posexplode("forks").alias("i", "fork"))
-    child = F.get("forks", F.col("i") + 1)
-    length = F.coalesce(child["position"], F.length("text")) - F.col("fork.position")
-    return steps.select(
-        "fork.node",
-        F.substring("text", F.col("fork.position") + 1, length).alias("label"),
-        child["node"].alias("child"),
-        F.when(child.isNull(), F.col("text")).alias("leaf"),
-    ).distinct()
+    """The trie: ``node``, the ``letter`` and whole ``label`` of an edge, and where it leads.
+
+    That is the node ``child``, where words go on with one of ``onward``, or, at
+    the end of a word, that word as ``leaf``.
+    """
+    end = F.coalesce("next_position", F.length("text"))
+    label = F.substring("text", F.col("position") + 1, end - F.col("position"))
+    found = walked.select("node", label.alias("label"), "child", F.when(F.col("child").isNull(), F.col("text")).alias("leaf"))
+    trie = found.distinct().withColumn("letter", F.substring("label", 1, 1))
+    onward = trie.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("onward"))
+    return trie.join(onward, "child", "left")
 
 
 def moved(joined: DataFrame, position: Column) -> DataFrame:
-    """States at the end of the edge they are joined with; those at a leaf must have used up their word."""
+    """States at the end of the edge they are joined with, if they can go on from there or have used up their word."""
     states = joined.withColumn("position", position)
-    used_up = F.col("position") == F.length("text")
-    return states.where(F.col("leaf").isNull() | used_up).select("text", "backward", "position", F.col("child").alias("node"), "leaf")
+    letter = F.substring("text", F.col("position") + 1, F.lit(1))
+    goes_on = (letter != "") & F.contains("onward", letter)
+    states = states.where(F.when(F.col("leaf").isNull(), goes_on).otherwise(F.col("position") == F.length("text")))
+    return states.select("text", "backward", "position", F.col("child").alias("node"), "leaf")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -129,40 +142,34 @@ def neighbours(words: DataFrame) -> DataFrame:
     """
     walked = stored(walks(words), "word-paths")
     trie = stored(edges(walked), "trie")
-    states = walked.select("text", "backward", F.explode("forks").alias("fork")).select("text", "backward", "fork.*")
     # The first edge after the edit: it starts with another letter than the word goes on with.
     here, label = F.col("position"), F.col("label")
+    states = walked.select("text", "backward", "position", "node").where(here < F.length("text") - 1)
+    parted = states.join(trie, "node").where(F.substring("text", here + 1, F.lit(1)) != F.col("letter"))
     rest = F.substring("text", here + 2, F.length("text"))
-    parted = states.join(trie, "node").where(F.substring("text", here + 1, F.lit(1)) != F.substring(label, 1, 1))
-    parted = parted.where(here < F.length("text") - 1)
     replaced = rest.startswith(F.substring(label, F.lit(2), F.length(label)))
-    dropped = rest.startswith(label)
-    ends = F.array(F.when(replaced, here + F.length(label)), F.when(dropped, here + 1 + F.length(label)))
-    parted = parted.where(replaced | dropped).withColumn("end", F.explode(ends)).where("end IS NOT NULL")
+    ends = F.array(F.when(replaced, here + F.length(label)), F.when(rest.startswith(label), here + 1 + F.length(label)))
+    parted = parted.withColumn("end", F.explode(ends)).where("end IS NOT NULL")
     states = stored(moved(parted, F.col("end")), "trie-states")
-    found = []
+    ended = []
     while True:
-        found.append(states.where("leaf IS NOT NULL"))
-        states = states.where("leaf IS NULL").drop("leaf")
+        ended.append(states.where("leaf IS NOT NULL").select("text", "leaf", "backward"))
+        states = states.where("leaf IS NULL").drop("leaf").withColumn("letter", F.substring("text", here + 1, F.lit(1)))
         if states.isEmpty():
             break
-        follows = F.substring("text", here + 1, F.length(label)) == label
-        onward = states.withColumn("letter", F.substring("text", here + 1, F.lit(1)))
-        onward = onward.join(trie.withColumn("letter", F.substring("label", 1, 1)), ["node", "letter"]).where(follows)
+        onward = states.join(trie, ["node", "letter"]).where(F.substring("text", here + 1, F.length(label)) == label)
         states = stored(moved(onward, here + F.length(label)), "trie-states")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
 
     def word(text: str) -> Column:
-        turned = F.when(F.col("backward"), F.reverse(text)).otherwise(F.col(text))
-        return F.translate(turned, END, "")
+        own = F.substring(text, F.lit(1), F.length(text) - 1)
+        return F.when(F.col("backward"), F.reverse(own)).otherwise(own)
 
-    pairs = pairs.select(word("text").alias("word"), word("leaf").alias("other"))
     # Nodes are hashes: make sure of every pair. Dropping is found from the longer word alone.
-    pairs = pairs.where(F.levenshtein("word", "other", 1) == 1)
-    longer = pairs.where(F.length("word") > F.length("other"))
-    return pairs.unionByName(longer.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
+    pairs = reduce(DataFrame.unionByName, ended).where(F.levenshtein("text", "leaf", 1) == 1)
+    pair = F.struct(word("text").alias("word"), word("leaf").alias("other"))
+    turned = F.struct(word("leaf").alias("word"), word("text").alias("other"))
+    orders = F.when(F.length("text") > F.length("leaf"), F.array(pair, turned)).otherwise(F.array(pair))
+    return pairs.select(F.inline(orders)).distinct()
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
