@@ -12,12 +12,12 @@ sequences, which shows the field what switches look like.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from tenderlens.llm.bpe import PieceCodes, slices, take_runs
 from tenderlens.llm.common import read_table
 
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 FEATURES = 1 << 18
 # Expected number of labelled documents of each language to learn from.
 TRAIN_DOCS = 200

@@ -14,8 +14,6 @@ has few edges at a node.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,36 +26,18 @@ from tenderlens.llm.bpe import slices
 from tenderlens.llm.common import stored
 
 LETTERS = r"A-Za-zÀ-ÿ"
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Closes every word, so that no word is the start of another.
 END = "\n"
-# Distinct words that a task holds before it passes their counts on.
-HELD_WORDS = 100_000
 # Factors of the numbers that stand for nodes; any odd 64-bit numbers do.
 LETTER_FACTOR, PLACE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
 
 def count_words(docs: DataFrame, text_col: str, min_length: int, min_count: int) -> DataFrame:
     """``word`` and ``n`` of all runs of Latin letters, only A-Z lower-cased."""
-    runs = re.compile(f"[{LETTERS}]{{{min_length},}}")
-
-    def frame(found: Counter[str]) -> pd.DataFrame:
-        return pd.DataFrame({"word": [w.translate(LOWER) for w in found], "n": list(found.values())})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["_text"]:
-                found.update(runs.findall(text))
-                if len(found) > HELD_WORDS:
-                    yield frame(found)
-                    found.clear()
-        if found:
-            yield frame(found)
-
-    texts = docs.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
-    counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count)
+    runs = F.regexp_extract_all(F.col(text_col), F.lit(f"[{LETTERS}]{{{min_length},}}"), F.lit(0))
+    words = docs.select(F.explode(runs).alias("run")).select(F.translate("run", UPPER, UPPER.lower()).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
 def nodes(ids: np.ndarray, words: list[str], backward: bool) -> pd.DataFrame:

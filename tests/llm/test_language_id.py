@@ -29,9 +29,9 @@ def test_forward_backward_equals_enumeration():
 
 
 def test_odd_texts(frame):
-    docs = frame((1, None), (2, ""), (3, "12 … !"), (4, ENGLISH), (4, ENGLISH), (5, f"{ENGLISH} {GERMAN}"), (None, GERMAN * 2000))
+    docs = frame((1, None), (2, ""), (3, "12 … !"), (4, ENGLISH), (4, ENGLISH), (5, f"{ENGLISH} {GERMAN}"), (None, GERMAN * 2000), (6, "½ ² Ⅷ ٣"))
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_languages(docs, tagger()).collect()}
-    assert found[1] == found[2] == found[3] == ("und", 0.0)
+    assert found[1] == found[2] == found[3] == found[6] == ("und", 0.0)
     assert found[4][0] == "en" and found[None][0] == "de" and found[4][1] > 0.9
     assert 0.4 < found[5][1] < 0.7
     assert identify_languages(frame(), tagger()).count() == 0
