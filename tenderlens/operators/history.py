@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,17 +79,16 @@ def median_amounts(filtered: DataFrame) -> DataFrame:
     inside = Window.partitionBy("project_type", "bin").orderBy("amount")
     placed = counts.join(middle, ["project_type", "bin"]).withColumn("upto", F.col("below") + F.sum("n").over(inside))
     holds = [F.when((F.col("upto") >= at) & (F.col("upto") - F.col("n") < at), F.col("amount")) for at in (low, high)]
-    return placed.groupBy("project_type").agg(
-        ((F.max(holds[0]).cast("double") + F.max(holds[1]).cast("double")) / 2).alias("median_amount")
-    )
+    return placed.groupBy("project_type").agg((F.max(holds[0]) + F.max(holds[1])).alias("twice_median"))
 
 
 def amount_outliers(filtered: DataFrame, factor: float = 10) -> DataFrame:
     """Tenders whose amount is above ``factor`` times the median of their project type."""
-    medians = median_amounts(filtered).where("median_amount > 0")
-    far = F.col("amount").cast("double") > factor * F.col("median_amount")
+    medians = median_amounts(filtered).where("twice_median > 0")
+    far = 2 * F.col("amount") > F.lit(Decimal(str(factor))) * F.col("twice_median")
+    median = (F.col("twice_median").cast("double") / 2).alias("median_amount")
     return filtered.join(medians, "project_type").where(far).select(
-        "tender_id", "received_at", "project_type", "supplier", "amount", "median_amount"
+        "tender_id", "received_at", "project_type", "supplier", "amount", median
     )
 
 

@@ -53,11 +53,12 @@ def amount_outliers(spark: SparkSession, tables_dir: str, factor: float = 10) ->
 
 
 AMOUNT_OUTLIERS_SQL = "WITH " + FILTERED_SQL + """, typed AS (
-  SELECT project_type, median(CAST(amount AS DOUBLE)) AS median_amount FROM filtered GROUP BY 1
+  -- The sum of the two middle amounts, which is exact.
+  SELECT project_type, quantile_disc(amount, 0.5) - quantile_disc(-amount, 0.5) AS twice_median FROM filtered GROUP BY 1
 )
-SELECT tender_id, received_at, project_type, supplier, amount, median_amount
+SELECT tender_id, received_at, project_type, supplier, amount, CAST(twice_median AS DOUBLE) / 2 AS median_amount
 FROM filtered JOIN typed USING (project_type)
-WHERE median_amount > 0 AND CAST(amount AS DOUBLE) > 10 * median_amount
+WHERE twice_median > 0 AND 2 * amount > 10 * twice_median
 """
 
 

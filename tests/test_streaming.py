@@ -95,3 +95,13 @@ def test_ingest_stream_loads_each_file_once(spark, scratch):
     assert sorted(r["tender_id"] for r in got.collect()) == ["1", "2", "3"]
     assert {r["award_year"] for r in got.collect()} == {2024}
     assert {r["amount"] for r in got.collect()} == {Decimal("100.50")}
+
+
+def test_ingest_stream_takes_file_names_literally(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "table", "ckpt"))
+    os.makedirs(landing)
+    for i, name in enumerate(["a[1].csv", "b{2}*.csv", "c?.csv", "d e%20.csv", "cx.csv"]):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(f"nog,descripcion\n{i},X\n")
+    ingest_stream.start_ingest(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(r["tender_id"] for r in ingest_stream.read_ingested(spark, table).collect()) == list("01234")
