@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import tenders
 
-from tenderlens.operators import filters, metrics
+from tenderlens.operators import filters, history, metrics
 from tenderlens.plans import indicators
 from tenderlens.sources.tables import read_tender_records
 
@@ -109,3 +109,10 @@ def test_load_report_ends_the_run_on_empty_input(spark, scratch):
     tenders(spark).write.parquet(f"{scratch}/tender_records.parquet")
     with pytest.raises(ValueError, match="no tender rows"):
         indicators.load_report(spark, scratch)
+
+
+def test_an_amount_of_exactly_ten_times_the_median_is_no_outlier(spark):
+    rows = tenders(spark, *({"amount": Decimal(a)} for a in ("0.09", "0.09", "0.09", "0.90", "0.91")))
+    assert [r["amount"] for r in history.amount_outliers(rows).collect()] == [Decimal("0.91")]
+    even = tenders(spark, *({"amount": Decimal(a)} for a in ("0.01", "0.02", "0.15", "0.16")))
+    assert history.amount_outliers(even, factor=1.5).count() == 2
