@@ -40,6 +40,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def n_shards(docs: DataFrame, text: Column, shard_bytes: int) -> int:
     """How many shards of about ``shard_bytes`` the texts fill, from their total length."""
     total = docs.select(F.sum(F.octet_length(text)).alias("n")).first()["n"]

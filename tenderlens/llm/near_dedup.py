@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenderlens.llm.bpe import PieceCodes, slices
-from tenderlens.llm.common import read_table, stored
+from tenderlens.llm.common import free_name, read_table, stored
 from tenderlens.llm.graph import components
 
 COORDINATES = 252
@@ -297,9 +297,14 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
-    """``docs`` with one document of every component of near copies, all columns as they were."""
-    dropped = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(stored(dropped, "near-dropped"), F.col(id_col) == F.col("_gone"), "left_anti")
+    """``docs`` with one document of every component of near copies, all columns as they were.
+
+    Documents are told apart by their id: rows that repeat a kept id all stay,
+    and so do rows without an id. An empty table stays empty.
+    """
+    gone = free_name(docs, "gone")
+    dropped = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(F.col(id_col).alias(gone))
+    return docs.join(stored(dropped, "near-dropped"), F.col(id_col) == F.col(gone), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

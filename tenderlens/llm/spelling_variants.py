@@ -103,7 +103,9 @@ def edges(walked: DataFrame) -> DataFrame:
     found = walked.select("node", label.alias("label"), "child", F.when(F.col("child").isNull(), F.col("text")).alias("leaf"))
     trie = found.distinct().withColumn("letter", F.substring("label", 1, 1))
     onward = trie.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("onward"))
-    return trie.join(onward, "child", "left")
+    # Leaves have no child: joined with the others, they would all meet in one task.
+    leaves = trie.where("leaf IS NOT NULL").withColumn("onward", F.lit(None).cast("string"))
+    return trie.where("leaf IS NULL").join(onward, "child").unionByName(leaves)
 
 
 def moved(joined: DataFrame, position: Column) -> DataFrame:

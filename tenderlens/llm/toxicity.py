@@ -197,7 +197,8 @@ def learn_toxicity(
         return Model(dict(SEEDS), np.array([-4.0, 2.0, 2.0, 0.0]))
     place = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = labels.where(place < F.when(F.col("_label") == 1, TRAIN_DOCS / counts[1]).otherwise(TRAIN_DOCS / counts[0]))
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", "_label", text_col).collect()
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), "_id").select("_id", "_label", "_text").collect()
     rows.sort(key=lambda r: r[0])
     share = counts[1] / (counts[0] + counts[1])
     return fit([r[2] or "" for r in rows], np.array([int(r[1]) for r in rows]), share)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 # Columns whose names an operator might use itself.
-CLASHING = "doc_id long, text string, lang string, source string, id string, kept string, shard int, score int, _text string"
+CLASHING = "doc_id long, text string, lang string, source string, id string, kept string, shard int, score int, _text string, _id int, _gone int, _language string, gone string"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def frame(spark):
     """A function from (doc_id, text) pairs to documents with other columns, null in places, beside them."""
 
     def make(*rows: tuple[int | None, str | None]):
-        full = [(i, t, None, "s", None, "x", None, 3, "y") for i, t in rows]
+        full = [(i, t, None, "s", None, "x", None, 3, "y", 4, None, "z", "w") for i, t in rows]
         return spark.createDataFrame(full, CLASHING)
 
     return make
