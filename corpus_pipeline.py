@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.llm.bpe import read_tokenizer
-from tenderlens.llm.common import read_table, stored
+from tenderlens.llm.common import free_name, read_table, stored
 from tenderlens.llm.exact_dedup import drop_exact_copies
 from tenderlens.llm.language_id import UNKNOWN, language_of, learn_languages
 from tenderlens.llm.near_dedup import drop_near_duplicates
@@ -25,11 +25,14 @@ MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without words and texts in which no language has a good share of the words."""
-    found = language_of(F.col("text"), learn_languages(docs), spark)
-    judged = docs.withColumn("_language", found)
-    known = (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SHARE)
-    return judged.where(known).select(*docs.columns)
+    """Drop texts without words and texts in which no language has a good share of the words.
+
+    Null and empty texts have no words. Ids are not read, and repeated rows are judged alike.
+    """
+    judged = free_name(docs, "language")
+    found = docs.withColumn(judged, language_of(F.col("text"), learn_languages(docs), spark))
+    known = (F.col(f"{judged}.lang_pred") != UNKNOWN) & (F.col(f"{judged}.score") >= MIN_LANGUAGE_SHARE)
+    return found.where(known).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
