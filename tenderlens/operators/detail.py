@@ -20,5 +20,5 @@ def detail_table(df: DataFrame, with_text: bool = False) -> DataFrame:
         if "amount" in present:
             out = out.withColumn("amount_text", format_money("amount"))
         if "bid_count" in present:
-            out = out.withColumn("format_bids", format_bids("bid_count"))
+            out = out.withColumn("bids_text", format_bids("bid_count"))
     return out

@@ -172,12 +172,14 @@ def supplier_concentration(df: DataFrame) -> DataFrame:
     ``hhi`` is the Herfindahl-Hirschman index, the sum of squared supplier
     shares times 10,000 (10,000: one supplier takes everything). It is
     computed from per-supplier totals in one further aggregation, as
-    sum(t^2) / (sum t)^2, so no window over a department is needed.
+    sum(t^2) / (sum t)^2, so no window over a department is needed. A supplier
+    whose corrections exceed its awards holds no share and adds nothing to the
+    total, so shares stay within 0 and 1.
     """
     per_supplier = (
         df.where(F.col("supplier").isNotNull() & F.col("department").isNotNull())
         .groupBy("department", "supplier")
-        .agg(total_amount().alias("t"))
+        .agg(F.greatest(total_amount(), F.lit(0).cast(TOTAL_TYPE)).alias("t"))
     )
     t = F.col("t")
     total = F.sum(t)

@@ -240,13 +240,13 @@ def supplier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SUPPLIER_CONCENTRATION_SQL = "WITH " + FILTERED_SQL + """,
 per_supplier AS (
-  SELECT department, supplier, CAST(sum(amount) AS DECIMAL(28,2)) AS t
+  SELECT department, supplier, greatest(CAST(sum(amount) AS DECIMAL(28,2)), 0) AS t
   FROM filtered WHERE supplier IS NOT NULL GROUP BY 1, 2
 )
 SELECT department, count(*) AS n_suppliers, CAST(sum(t) AS DECIMAL(28,2)) AS total_amount,
        arg_min(supplier, (-t, supplier)) AS top_supplier,
-       CAST(max(t) AS DOUBLE) / CAST(sum(t) AS DOUBLE) AS top_share,
+       CAST(max(t) AS DOUBLE) / nullif(CAST(sum(t) AS DOUBLE), 0) AS top_share,
        round(sum(CAST(t AS DOUBLE) * CAST(t AS DOUBLE)) * 10000.0
-         / (CAST(sum(t) AS DOUBLE) * CAST(sum(t) AS DOUBLE)), 6) AS hhi
+         / nullif(CAST(sum(t) AS DOUBLE) * CAST(sum(t) AS DOUBLE), 0), 6) AS hhi
 FROM per_supplier GROUP BY department ORDER BY hhi DESC, department
 """

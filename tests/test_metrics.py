@@ -116,3 +116,9 @@ def test_an_amount_of_exactly_ten_times_the_median_is_no_outlier(spark):
     assert [r["amount"] for r in history.amount_outliers(rows).collect()] == [Decimal("0.91")]
     even = tenders(spark, *({"amount": Decimal(a)} for a in ("0.01", "0.02", "0.15", "0.16")))
     assert history.amount_outliers(even, factor=1.5).count() == 2
+
+
+def test_a_supplier_with_more_corrections_than_awards_holds_no_share(spark):
+    df = tenders(spark, {"supplier": "A", "amount": Decimal("100")}, {"supplier": "B", "amount": Decimal("-90")})
+    (row,) = metrics.supplier_concentration(df).collect()
+    assert (row["n_suppliers"], row["top_share"], row["hhi"], row["total_amount"]) == (2, 1.0, 10_000.0, Decimal("100.00"))
