@@ -1,67 +1,72 @@
 """Document fingerprints by winnowing, in Spark's built-in functions.
 
-A text is cut into syllables: up to three characters from the start of each
-word, the next three, and so on. Every run of ``GRAM`` syllables is hashed. Of
-each ``WINDOW`` consecutive hashes the smallest is selected, the rightmost of
-equal ones. Two texts that share ``GRAM + WINDOW - 1`` syllables in a row
-therefore always share a selected hash. Selected hashes keep the number of
-their first syllable.
+Every run of ``GRAM`` characters of a text is hashed, one run from each
+character. Of each ``WINDOW`` consecutive hashes the smallest is selected, the
+rightmost of equal ones. Two texts that share ``GRAM + WINDOW - 1`` characters in
+a row therefore always share a selected hash, wherever the passage stands and
+whether or not it has spaces. Selected hashes keep the position of their run.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlens.llm.common import read_table
 
-GRAM = 3
-WINDOW = 4
-SYLLABLE = r"\S{1,3}\s?|\s"
-# A selected hash is one number: 40 bits of hash above 24 bits of syllable number,
-# counted down so that the smallest number is the rightmost of equal hashes.
-POSITION_BITS = 24
-LAST = (1 << POSITION_BITS) - 1
+GRAM = 8
+WINDOW_DOUBLINGS = 4
+WINDOW = 1 << WINDOW_DOUBLINGS
+# A text shorter than a run is one run. Consuming a character moves the match to the next one.
+RUNS = rf"(?s)(?=(.{{{GRAM}}}|\A.{{1,{GRAM - 1}}}\z))."
+# Runs are compared by the upper bits of their hash above their position, counted down so
+# that the smallest number is the rightmost of equal hashes. No text has more characters.
+LAST = (1 << 31) - 1
 
 PART_BYTES = 16 << 20
 MAX_PARTS = 4096
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def smaller_of_pairs(numbers: Column, distance: int) -> Column:
+    """Each number or the one ``distance`` further on, whichever is smaller."""
+    return bound(numbers, lambda a: F.transform(a, lambda x, i: F.least(x, F.get(a, i + distance))))
+
+
 def fingerprint(text: Column) -> Column:
-    """The selected hashes in text order, as packed numbers; a null or empty text has none.
+    """The selected runs in text order, each with its ``hash`` and ``position``; a null or empty text has none.
 
-    Texts shorter than a window of hashes have one window. ``gram_hashes``
-    and ``gram_positions`` unpack the numbers.
+    Texts with fewer runs than a window have one window.
     """
-    packed = F.transform(
-        F.array(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SYLLABLE), 0)),
-        lambda syllables: F.transform(
-            syllables,
-            lambda s, i: F.xxhash64(s, *[F.get(syllables, i + j) for j in range(1, GRAM)])
-            .bitwiseAND(F.lit(~LAST))
-            .bitwiseOR(F.lit(LAST) - i.cast("long") % (LAST + 1)),
-        ),
-    )
-    # The last grams and windows of a text are shorter; least() passes over what is missing.
-    selected = F.transform(
-        packed,
-        lambda grams: F.array_distinct(
-            F.transform(grams, lambda g, i: F.least(g, *[F.get(grams, i + j) for j in range(1, WINDOW)]))
-        ),
-    )
-    return F.get(selected, F.lit(0))
 
+    def select(runs: Column) -> Column:
+        smallest = F.transform(
+            runs, lambda run, i: F.xxhash64(run).bitwiseAND(F.lit(~LAST)).bitwiseOR(F.lit(LAST) - i)
+        )
+        # Minima of windows twice as wide each time.
+        for doubling in range(WINDOW_DOUBLINGS):
+            smallest = smaller_of_pairs(smallest, 1 << doubling)
+        whole_windows = F.slice(smallest, F.lit(1), F.greatest(F.size(runs) - (WINDOW - 1), F.lit(1)))
+        positions = F.transform(
+            F.array_distinct(whole_windows), lambda x: (F.lit(LAST) - x.bitwiseAND(F.lit(LAST))).cast("int")
+        )
+        return F.transform(
+            positions, lambda at: F.struct(F.xxhash64(F.get(runs, at)).alias("hash"), at.alias("position"))
+        )
 
-def gram_hashes(selected: Column) -> Column:
-    """The distinct hashes of a fingerprint, without their positions."""
-    return F.array_distinct(F.transform(selected, lambda x: F.shiftright(x, POSITION_BITS)))
+    return bound(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(RUNS), 1), select)
 
 
-def gram_positions(selected: Column) -> Column:
-    """The number of each selected hash's first syllable, from 0 (modulo 2**24)."""
-    return F.transform(selected, lambda x: F.lit(LAST) - x.bitwiseAND(F.lit(LAST)))
+def gram_hashes(selected: Column) -> Column:
+    """The distinct hashes of a fingerprint, without their positions."""
+    return F.array_distinct(selected["hash"])
 
 
 def hash_text(hashes: Column) -> Column:
@@ -77,16 +82,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``hashes`` and ``positions`` of every text's selected grams.
+    """Id, ``hashes`` and ``positions`` (in characters, from 0) of every text's selected runs.
 
     Equal texts have equal fingerprints; a null or empty text has empty ones.
     Repeated rows are fingerprinted alike. Other columns are not read.
     """
     rows = docs.select(F.col(id_col), fingerprint(F.col(text_col)).alias("_selected"))
     return rows.select(
-        id_col,
-        F.transform("_selected", lambda x: F.shiftright(x, POSITION_BITS)).alias("hashes"),
-        gram_positions(F.col("_selected")).alias("positions"),
+        id_col, F.col("_selected.hash").alias("hashes"), F.col("_selected.position").alias("positions")
     )
 
 
@@ -119,7 +122,8 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     The edited text has its second half replaced by the beginning of the next
     document (descending id, the first after the last). ``near_edited`` is the
     likeness to the edited text, ``near_next`` that to the next document, which
-    should stay far below it.
+    should stay far below it. A null text counts as empty, and rows that repeat
+    an id follow each other in any order. An empty table has no rows.
     """
     rows = in_id_parts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     order = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("doc_id"))

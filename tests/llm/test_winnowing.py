@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tenderlens.llm import winnowing as W
@@ -23,20 +25,44 @@ def test_edited_texts_and_likeness(spark, monkeypatch):
         assert 0 <= rows[i]["near_next"] <= 1 and 0 <= rows[i]["near_edited"] <= 1
 
 
-def test_a_shared_run_always_shares_a_hash(frame):
-    run = " ".join(f"q{i}" for i in range(W.GRAM + W.WINDOW - 1))
-    docs = frame(*((i, f"{'ab ' * i}{run} {'xy ' * (20 - i)}") for i in range(1, 20)))
-    hashes = [set(r["hashes"]) for r in W.fingerprints(docs).collect()]
-    own = [set(r["hashes"]) for r in W.fingerprints(frame((1, "ab " * 30), (2, "xy " * 30))).collect()]
-    assert set.intersection(*hashes) - own[0] - own[1]
+def plainly_winnowed(text: str) -> list[tuple[int, int]]:
+    """Hash and position of the runs that winnowing selects, window by window."""
+    runs = [text[i : i + W.GRAM] for i in range(max(len(text) - W.GRAM + 1, min(len(text), 1)))]
+    hashes = [xxhash.xxh64_intdigest(r.encode(), seed=42) for r in runs]
+    hashes = [h - (1 << 64) if h >> 63 else h for h in hashes]
+    chosen = set()
+    for start in range(max(len(runs) - W.WINDOW + 1, min(len(runs), 1))):
+        window = range(start, min(start + W.WINDOW, len(runs)))
+        chosen.add(min(window, key=lambda i: (hashes[i] >> 31, -i)))
+    return [(hashes[i], i) for i in sorted(chosen)]
 
 
-def test_rightmost_of_equal_hashes_and_odd_texts(frame):
-    docs = frame((1, "aaa " * 9), (2, None), (3, ""), (4, "x" * 200_000), (None, "a"), (None, "a"))
+def test_equals_plain_winnowing(frame):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("ab é\n語😀", k=n)) for n in (*range(1, 40), 200, 3000)]
+    texts += ["", "a" * 100, "abc" * 50, "x y " * 40]
+    rows = {r["doc_id"]: r for r in W.fingerprints(frame(*enumerate(texts))).collect()}
+    for i, text in enumerate(texts):
+        assert list(zip(rows[i]["hashes"], rows[i]["positions"], strict=True)) == plainly_winnowed(text)
+
+
+def test_a_shared_passage_always_shares_a_hash(frame):
+    rng = random.Random(6)
+    passage = "".join(rng.choices("的一是不了人我在有他这中大来上", k=W.GRAM + W.WINDOW - 1))
+    # Without spaces, and moved by one character from text to text.
+    docs = frame(*((i, "天" * i + passage + "地" * (20 - i)) for i in range(20)))
+    inside = {xxhash.xxh64_intdigest(passage[i : i + W.GRAM].encode(), seed=42) for i in range(W.WINDOW)}
+    hashes = [{h % (1 << 64) for h in r["hashes"]} for r in W.fingerprints(docs).collect()]
+    assert set.intersection(*hashes) & inside
+
+
+def test_odd_texts(frame):
+    docs = frame((1, "a" * 90), (2, None), (3, ""), (4, "x" * 200_000), (None, "a"), (None, "a"))
     rows = {r["doc_id"]: r for r in W.fingerprints(docs).collect()}
-    assert rows[1]["positions"] == sorted(rows[1]["positions"]) and rows[1]["positions"][0] == W.WINDOW - 1
+    assert rows[1]["positions"][0] == W.WINDOW - 1 and len(set(rows[4]["hashes"])) == 1
     assert rows[2]["hashes"] == rows[3]["hashes"] == [] and len(rows[None]["hashes"]) == 1
     assert W.fingerprints(frame()).count() == 0
+    assert W.edit_resistance(frame().select("doc_id", "text")).count() == 0
 
 
 def test_no_python_in_the_plan(frame):
