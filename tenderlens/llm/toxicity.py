@@ -1,11 +1,14 @@
 """Toxicity scores from a weighted finite-state grammar over the clauses of a text.
 
-A lexicon turns words into symbols: insult, threat, target, negation, reported
-speech, clause end. Three small transducers rewrite the symbols: a negation
-softens the insults and threats that follow it closely, reported speech marks
-those of its clause as quoted, and a target makes them aimed. Composed into one
-table, they are run over every clause that holds an insult or a threat, and the
-weights of what comes out add up to the clause's score.
+A lexicon turns words into symbols: abuse, violence, intent, target, negation,
+reported speech, clause end. Five small transducers rewrite them. Abuse close
+behind other abuse becomes an insult, violence that somebody means to do becomes
+a threat, a negation softens what closely follows it, reported speech marks its
+clause as quoted, and a target makes it aimed. Composed into one table they are
+run over every clause that holds abuse or violence. Targets and reported speech
+may also come last ("I will kill you", "an idiot, he said"), so a second table of
+those two reads the result from its end. The weights of what comes out add up to
+the clause's score.
 
 The lexicon starts from a few known words and learns others, with their weights,
 from labelled texts: words and beginnings of words that toxic texts have much
@@ -17,6 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,18 +32,26 @@ from pyspark.sql import types as T
 from tenderlens.llm.bpe import PieceCodes, slices
 from tenderlens.llm.common import read_table
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END, MILD, QUOTED, AIMED = range(10)
-SYMBOLS = 10
+OTHER, INTENT, TARGET, NEGATION, REPORT, END = range(6)
+# What scores, first plain, then with each mark.
+STRENGTHS = ABUSE, INSULT, VIOLENCE, THREAT = range(6, 10)
+AIMED, QUOTED, MILD = 4, 8, 12
+SYMBOLS = 22
 KNOWN_WORDS = {
-    INSULT: "idiot moron stupid dumb worthless pathetic loser scum trash disgusting clown fool filthy",
-    THREAT: "kill hurt destroy burn beat shoot strangle crush töten umbringen tuer matar",
+    ABUSE: "idiot moron stupid dumb worthless pathetic loser scum trash disgusting clown fool filthy",
+    VIOLENCE: "kill hurt destroy burn beat shoot strangle crush töten umbringen tuer matar",
+    INTENT: "will i'll we'll gonna going werde werden vais allons voy vamos",
     TARGET: "you your yourself he she they them du dich dir ihr euch tu toi vous usted vosotros ellos",
     NEGATION: "not never no don't isn't aren't nicht kein keine nie pas jamais nunca ni",
     REPORT: "said says wrote told claims quoted sagte schrieb dit écrit dijo escribió",
 }
-OUTPUT_WEIGHT = {INSULT: 1.0, THREAT: 1.0, AIMED: 1.5, QUOTED: 0.5, MILD: 0.3}
+STRENGTH_WEIGHT = {ABUSE: 1.0, INSULT: 1.25, VIOLENCE: 1.0, THREAT: 2.0}
+MARK_WEIGHT = {0: 1.0, AIMED: 1.5, QUOTED: 0.5, MILD: 0.3}
+OUTPUT_WEIGHT = {s + m: w * v for s, w in STRENGTH_WEIGHT.items() for m, v in MARK_WEIGHT.items()}
 CLAUSE_ENDS = ".!?;:"
 NEGATION_REACH = 3
+INTENT_REACH = 4
+ABUSE_REACH = 2
 
 # Labelled documents of each class to learn from, about.
 TRAIN_DOCS = 2500
@@ -64,18 +76,24 @@ def transducer(n_states: int) -> Transducer:
     return Transducer(states, np.tile(np.arange(SYMBOLS), (n_states, 1)))
 
 
-def rewriting(reach: int, trigger: int, written: int, fades: bool) -> Transducer:
-    """Writes insults and threats as ``written`` after ``trigger``, for ``reach`` symbols or to the clause's end."""
-    t = transducer(reach + 1)
-    for state in range(1, reach + 1):
-        t.written[state, [INSULT, THREAT]] = written
-        if fades:
+def rewriting(trigger: int, changes: dict[int, int], reach: int | None = None) -> Transducer:
+    """Writes symbols as ``changes`` says after ``trigger``, for ``reach`` symbols or else to the clause's end."""
+    t = transducer((reach or 1) + 1)
+    for state in range(1, len(t.following)):
+        for read, written in changes.items():
+            t.written[state, read] = written
+        if reach:
             t.following[state] = state - 1
-    t.following[:, trigger] = reach
+    t.following[:, trigger] = len(t.following) - 1
     t.following[:, END] = 0
     return t
 
 
+def marking(mark: int, *over: int) -> dict[int, int]:
+    """Changes that put ``mark`` on everything plain that scores, and in place of the marks ``over``."""
+    return {s + old: s + mark for s in STRENGTHS for old in (0, *over)}
+
+
 def composed(first: Transducer, second: Transducer) -> Transducer:
     """One transducer that does what ``second`` does with the output of ``first``."""
     n = len(second.following)
@@ -85,27 +103,42 @@ def composed(first: Transducer, second: Transducer) -> Transducer:
     return Transducer(first.following[a] * n + second.following[b[:, None], middle], second.written[b[:, None], middle])
 
 
-GRAMMAR = composed(
-    composed(rewriting(NEGATION_REACH, NEGATION, MILD, fades=True), rewriting(1, REPORT, QUOTED, fades=False)),
-    rewriting(1, TARGET, AIMED, fades=False),
+GRAMMAR = reduce(
+    composed,
+    [
+        rewriting(ABUSE, {ABUSE: INSULT}, ABUSE_REACH),
+        rewriting(INTENT, {VIOLENCE: THREAT}, INTENT_REACH),
+        rewriting(NEGATION, marking(MILD), NEGATION_REACH),
+        rewriting(REPORT, marking(QUOTED)),
+        rewriting(TARGET, marking(AIMED)),
+    ],
 )
+FROM_THE_END = composed(rewriting(REPORT, marking(QUOTED, AIMED)), rewriting(TARGET, marking(AIMED)))
+
+
+def rewritten(symbols: list[int], t: Transducer) -> list[int]:
+    state, out = 0, []
+    for symbol in symbols:
+        out.append(int(t.written[state, symbol]))
+        state = t.following[state, symbol]
+    return out
 
 
 class Model(NamedTuple):
-    weights: dict[str, float]  # of insults and their beginnings; a whole word ends with a space
+    weights: dict[str, float]  # of abuse and violence, and of beginnings of such words; a whole word ends with a space
     slope: np.ndarray
 
 
 def symbol_of(word: str, weights: dict[str, float]) -> tuple[int, float]:
-    """A word's symbol, and its weight if it is an insult or a threat."""
+    """A word's symbol, and its weight if it is abuse or violence."""
     weight = max((weights.get(key, 0.0) for key in keys_of(word)), default=0.0)
     if weight > 0:
-        return (THREAT if word in WORD_SYMBOLS and WORD_SYMBOLS[word] == THREAT else INSULT), weight
+        return (VIOLENCE if WORD_SYMBOLS.get(word) == VIOLENCE else ABUSE), weight
     return WORD_SYMBOLS.get(word, OTHER), 0.0
 
 
 WORD_SYMBOLS = {w: symbol for symbol, words in KNOWN_WORDS.items() for w in words.split()}
-SEEDS = {f"{w} ": SEED_WEIGHT for w, s in WORD_SYMBOLS.items() if s in (INSULT, THREAT)}
+SEEDS = {f"{w} ": SEED_WEIGHT for w, s in WORD_SYMBOLS.items() if s in (ABUSE, VIOLENCE)}
 
 
 def keys_of(word: str) -> list[str]:
@@ -134,11 +167,9 @@ def clause_scores(texts: list[str], weights: dict[str, float]) -> np.ndarray:
         scores = []
         for clause in np.unique(np.searchsorted(bounds, hits, side="right")):
             part = codes[bounds[clause - 1] if clause else 0 : bounds[clause]]
-            state, score = 0, 0.0
-            for symbol, weight in zip(symbols[part].tolist(), heavy[part].tolist(), strict=True):
-                score += OUTPUT_WEIGHT.get(int(GRAMMAR.written[state, symbol]), 0.0) * weight
-                state = GRAMMAR.following[state, symbol]
-            scores.append(score)
+            judged = rewritten(rewritten(symbols[part].tolist(), GRAMMAR)[::-1], FROM_THE_END)[::-1]
+            weights_read = zip(judged, heavy[part].tolist(), strict=True)
+            scores.append(sum(OUTPUT_WEIGHT.get(symbol, 0.0) * weight for symbol, weight in weights_read))
         out[i] = sum(scores), max(scores), 100 * len(scores) / len(codes)
     return out
 
@@ -185,9 +216,14 @@ def fit(texts: list[str], toxic: np.ndarray, share: float) -> Model:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    train_docs: int = TRAIN_DOCS,
 ) -> Model:
-    """Learn from about ``TRAIN_DOCS`` labelled whole texts of each class, chosen by a hash of their id.
+    """Learn from about ``train_docs`` labelled whole texts of each class, chosen by a hash of their id.
 
     Without labels of both classes only the known words count.
     """
@@ -196,7 +232,7 @@ def learn_toxicity(
     if not counts.get(0) or not counts.get(1):
         return Model(dict(SEEDS), np.array([-4.0, 2.0, 2.0, 0.0]))
     place = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = labels.where(place < F.when(F.col("_label") == 1, TRAIN_DOCS / counts[1]).otherwise(TRAIN_DOCS / counts[0]))
+    chosen = labels.where(place < F.when(F.col("_label") == 1, train_docs / counts[1]).otherwise(train_docs / counts[0]))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     rows = texts.join(F.broadcast(chosen), "_id").select("_id", "_label", "_text").collect()
     rows.sort(key=lambda r: r[0])

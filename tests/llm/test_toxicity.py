@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
+from tenderlens.llm import toxicity as T
 from tenderlens.llm.toxicity import SEEDS, clause_scores, document_toxicity, learn_toxicity, score_toxicity
 
 
@@ -19,6 +22,31 @@ def test_clauses_weigh_more_than_words():
     assert clause("a fine day") == clause("") == 0
 
 
+def test_threats_and_what_comes_after_them():
+    # Made-up sentences for the test.
+    assert clause("i will kill you") > clause("i will kill") > clause("kill")
+    assert clause("kill them") > clause("kill") > clause("kill, he wrote")
+    assert clause("i will never kill you") < clause("kill")
+    assert clause("an idiot, she said") < clause("an idiot") < clause("an idiot, you")
+    assert clause("an idiot. she said") == clause("an idiot")
+    assert clause("stupid worthless fool") > clause("stupid") + clause("worthless") + clause("fool")
+
+
+def test_the_composed_table_equals_one_transducer_after_another():
+    rng = random.Random(3)
+    parts = [
+        T.rewriting(T.INTENT, {T.VIOLENCE: T.THREAT}, 2),
+        T.rewriting(T.NEGATION, T.marking(T.MILD), 3),
+        T.rewriting(T.TARGET, T.marking(T.AIMED)),
+    ]
+    for _ in range(200):
+        read = rng.choices(range(10), k=12)
+        stepwise = read
+        for part in parts:
+            stepwise = T.rewritten(stepwise, part)
+        assert T.rewritten(read, T.composed(T.composed(*parts[:2]), parts[2])) == stepwise
+
+
 def test_odd_texts_and_no_labels(spark, frame):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = frame((1, None), (2, ""), (3, "idiot! " * 9000), (3, "idiot! " * 9000), (None, "fine"))
