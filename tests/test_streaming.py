@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from tenderlens.operators import alerts, filters, metrics
 from tenderlens.schema import SOURCE_COLUMNS
 from tenderlens.streaming import ingest as ingest_stream
+from tenderlens.streaming import overdue
 from tenderlens.streaming import records as live
 from tests.helpers import tenders
 
@@ -105,3 +107,47 @@ def test_ingest_stream_takes_file_names_literally(spark, scratch):
             f.write(f"nog,descripcion\n{i},X\n")
     ingest_stream.start_ingest(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
     assert sorted(r["tender_id"] for r in ingest_stream.read_ingested(spark, table).collect()) == list("01234")
+
+
+def overdue_by_hand(records, until):
+    """The first moment at which each tender was overdue, version by version."""
+    found = {}
+    for tender, received, status, closed in records:
+        later = [r for t, r, _, _ in records if t == tender and received < r < until]
+        if received >= until or closed is None or status not in ("Evaluacion", "En Proceso"):
+            continue
+        due = closed + dt.timedelta(days=90)
+        if min(later, default=until) > due:
+            found[tender] = min(max(received, due), found.get(tender, dt.datetime.max))
+    return found
+
+
+def test_overdue_alerts_need_no_further_record(spark, scratch):
+    rng = random.Random(8)
+    start, until = dt.datetime(2026, 1, 1), dt.datetime(2026, 6, 30)
+    records = [
+        (
+            f"t{rng.randrange(40)}",
+            start + dt.timedelta(days=rng.randrange(190), seconds=rng.randrange(2)),
+            rng.choice(["Evaluacion", "En Proceso", "Adjudicado"]),
+            rng.choice([None, start + dt.timedelta(days=rng.randrange(-200, 120))]),
+        )
+        for _ in range(120)
+    ]
+    # Due exactly at the end, one second before it, and a repeated record.
+    edge = until - dt.timedelta(days=90)
+    records += [("at", start, "Evaluacion", edge), ("before", start, "Evaluacion", edge - dt.timedelta(seconds=1))]
+    records += records[:5]
+    middle = dt.datetime(2026, 3, 15)
+    landing, work = os.path.join(scratch, "overdue-landing"), os.path.join(scratch, "overdue")
+    for name, now, part in (
+        ("a", middle, [r for r in records if r[1] <= middle]),
+        ("b", until, [r for r in records if r[1] > middle]),
+    ):
+        rows = [dict(zip(("tender_id", "received_at", "status", "closed_at"), r, strict=True)) for r in part]
+        deliver(tenders(spark, *rows), landing, name)
+        got = overdue.run_overdue_alerts(spark, landing, work, now, until).collect()
+        assert len(got) == len({r["tender_id"] for r in got})
+        assert {r["tender_id"]: r["overdue_since"] for r in got} == overdue_by_hand(
+            [r for r in records if r[1] <= now], now
+        )
