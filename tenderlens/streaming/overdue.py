@@ -63,8 +63,8 @@ def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         return
     versions = dict(zip(received, moments, strict=True))
     for batch in batches:
-        for since, moment in batch.groupby("since")["moment"].min().items():
-            versions[int(since)] = min(int(moment), versions.get(int(since), NEVER))
+        for since, moment in zip(batch["since"].tolist(), batch["moment"].tolist(), strict=True):
+            versions[since] = min(moment, versions.get(since, NEVER))
     now = state.getCurrentWatermarkMs()
     overdue_since, versions = settled(versions, now * 1000)
     if overdue_since is not None:
