@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.cleaning import strip_outer_space
 from tenderlens.operators.filters import with_award_year
 from tenderlens.operators.geo import ACCENTED, PLAIN
+from tenderlens.operators.metrics import total_amount
 from tenderlens.schema import TOTAL_TYPE
 from tenderlens.session import checked_broadcast
 
@@ -115,24 +116,35 @@ def split_purchases(filtered: DataFrame, gap_days: int = 30, min_tenders: int =
 def cascade_rollup(filtered: DataFrame) -> DataFrame:
     """Indicators of all tenders and of every combination of the first one to five facets.
 
-    The tenders are summed by facets and supplier once; the levels are built
-    from those sums. Level 0 has its row also without tenders.
+    The tenders are summed by facets and supplier. Each level sums those rows
+    of the level below further, so the rows become fewer from level to level and
+    a supplier stands once in each combination. Level 0 has its row also without tenders.
     """
-    sums = with_award_year(filtered).groupBy(*FACET_COLUMNS, "supplier").agg(
-        F.count("*").alias("n"), F.sum("amount").alias("total"), F.min("amount").alias("low"), F.max("amount").alias("high")
+    sums = with_award_year(filtered).select(
+        *FACET_COLUMNS, "supplier", F.lit(1).alias("n"), F.col("amount").alias("total"),
+        F.col("amount").alias("low"), F.col("amount").alias("high"),
     )
+    added = [
+        F.sum("n").alias("n"), F.sum("total").cast(TOTAL_TYPE).alias("total"),
+        F.min("low").alias("low"), F.max("high").alias("high"),
+    ]
     figures = [
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_tenders"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
+        total_amount("total").alias("total_amount"),
         F.min("low").alias("min_amount"),
         F.max("high").alias("max_amount"),
-        F.count_distinct("supplier").alias("n_suppliers"),
+        F.count("supplier").alias("n_suppliers"),
     ]
-    kept = sum((1 - F.grouping(c).cast("int") for c in FACET_COLUMNS), F.lit(0)).cast("int")
-    levels = sums.rollup(*FACET_COLUMNS).agg(kept.alias("level"), *figures).where("level > 0")
-    everything = sums.agg(*figures).withColumn("level", F.lit(0))
-    return levels.unionByName(everything, allowMissingColumns=True).select("level", *FACET_COLUMNS, *[f for f in (
-        "n_tenders", "total_amount", "min_amount", "max_amount", "n_suppliers")])
+    levels = []
+    for level in range(len(FACET_COLUMNS), -1, -1):
+        kept = FACET_COLUMNS[:level]
+        sums = sums.groupBy(*kept, "supplier").agg(*added)
+        levels.append(sums.groupBy(*kept).agg(F.lit(level).alias("level"), *figures))
+    table = levels[0]
+    for upper in levels[1:]:
+        table = table.unionByName(upper, allowMissingColumns=True)
+    names = ("n_tenders", "total_amount", "min_amount", "max_amount", "n_suppliers")
+    return table.select("level", *FACET_COLUMNS, *names)
 
 
 def folded(text: Column) -> Column:

@@ -7,23 +7,24 @@ points) feeds the maps; and the *searched* view (filtered plus the text
 search) feeds the detail table, alerts, export and closing summary. The
 search therefore never changes the indicators above it.
 
-The filtered view is shared by about twenty outputs, so it is persisted
-once; ``Dashboard.release()`` frees it.
+About twenty outputs share the filtered view, so it is stored once as Parquet
+in the shared folder: an indicator then reads only its own columns, long texts
+are read only where they are shown, and a lost executor loses nothing. So is the
+searched view, whose pattern thus runs once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tenderlens.operators import alerts, detail, facets, filters, geo, metrics
 from tenderlens.schema import TENDER_COLUMNS
 from tenderlens.selection import Selection
-from tenderlens.session import spread_if_coarse
+from tenderlens.session import spread_if_coarse, stored
 from tenderlens.sources import sinks
 
 
@@ -33,28 +34,18 @@ class Dashboard:
 
     outputs: dict[str, DataFrame]
     export_path: str | None = None
-    _persisted: list[DataFrame] = field(default_factory=list)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.outputs[name]
 
     def deliver(self, out_dir: str) -> DataFrame:
-        """Write every output to ``out_dir/<output>`` as Parquet; gives (output, n_rows) of what was written."""
-        parts = []
+        """Write every output to ``out_dir/<output>`` as Parquet; gives (output, n_rows), counted while writing."""
+        sizes = []
         for name, df in self.outputs.items():
-            path = f"{out_dir.rstrip('/')}/{name}"
-            df.write.parquet(path)
-            rows = df.sparkSession.read.schema(df.schema).parquet(path)
-            parts.append(rows.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("output"), "n_rows"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+            written = Observation(name)
+            df.observe(written, F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{out_dir.rstrip('/')}/{name}")
+            sizes.append((name, written.get["n_rows"]))
+        return df.sparkSession.createDataFrame(sizes, "output string, n_rows bigint")
 
 
 def report(
@@ -72,10 +63,12 @@ def report(
     """
     if selection.search:
         filters.validate_search(tenders.sparkSession, selection.search)
-    filtered = spread_if_coarse(filters.apply_filters(tenders, selection)).persist(StorageLevel.MEMORY_AND_DISK)
+    filtered = stored(spread_if_coarse(filters.apply_filters(tenders, selection)), "dashboard-filtered")
     located_all = geo.locate(filtered, gazetteer, fold_accents=fold_accents)
     located = filters.drop_unlocated(located_all)
-    searched = filters.search(filtered, selection.search)
+    searched = filtered
+    if selection.search:
+        searched = stored(filters.search(filtered, selection.search), "dashboard-searched")
 
     out: dict[str, DataFrame] = {
         "load_report": metrics.load_report(tenders),
@@ -105,7 +98,7 @@ def report(
         "export_filtered_tenders": filters.with_award_year(searched).select(*TENDER_COLUMNS, "award_year"),
     }
     path = sinks.export_csv(searched, export_dir, as_of) if export_dir else None
-    return Dashboard(out, path, [filtered])
+    return Dashboard(out, path)
 
 
 @dataclass

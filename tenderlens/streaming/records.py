@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,13 @@ from tenderlens.functions.cleaning import award_year
 from tenderlens.operators.alerts import single_bid_predicate
 from tenderlens.operators.filters import filtered
 from tenderlens.operators.metrics import total_amount
-from tenderlens.schema import RECORD_DDL, TOTAL_TYPE
+from tenderlens.schema import RECORD_DDL
 
 BATCH_COLUMN = "batch_id"
 
+# Parts into which the tenders of a supplier are split while copies of its name are dropped.
+SUPPLIER_SHARES = 16
+
 
 def record_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Tender records as a stream of Parquet files, oldest files first.
@@ -26,11 +31,11 @@ def record_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _snapshot_writer(out_dir: str):
-    """Write each micro-batch's full aggregate to its own folder, replacing a replay."""
+def _snapshot_writer(out_dir: str, reduced: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Write what ``reduced`` makes of each micro-batch to its own folder, replacing a replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        reduced(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -41,7 +46,7 @@ def start_keyed_totals(
     """Run a streaming aggregation, writing a snapshot of all keys per micro-batch.
 
     The state store holds one row per key, so a snapshot is as large as
-    the key vocabulary (years, departments, suppliers), not the data.
+    the key vocabulary (years, departments), not the data.
     """
     writer = (
         totals.writeStream.outputMode("complete")
@@ -75,28 +80,28 @@ def amount_by_department_totals(stream: DataFrame) -> DataFrame:
     return filtered(stream).groupBy("department").agg(total_amount().alias("total_amount"))
 
 
-def supplier_totals(stream: DataFrame) -> DataFrame:
-    """Running rows and amount per supplier text (NULL supplier as its own key).
+def kpi_additions(stream: DataFrame) -> DataFrame:
+    """What arriving records add to the headline indicators: every record, and every supplier once.
 
-    Distinct suppliers cannot be counted incrementally by a streaming
-    aggregate, so the state keeps one row per supplier; the headline
-    indicators are summed from it.
+    The state holds supplier names alone. Copies of a name are first dropped
+    within shares of the tenders, so that the records of a supplier with a large
+    part of them are spread over several tasks.
     """
-    return filtered(stream).groupBy("supplier").agg(
-        F.count(F.lit(1)).alias("n_tenders"),
-        F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
+    records = filtered(stream)
+    share = F.crc32(F.col("tender_id").cast("binary")) % SUPPLIER_SHARES
+    names = records.where(F.col("supplier").isNotNull()).select("supplier", share.alias("share"))
+    first_seen = names.dropDuplicates(["supplier", "share"]).dropDuplicates(["supplier"])
+    return records.select(F.lit(1).alias("n_tenders"), "amount", F.lit(0).alias("n_suppliers")).unionByName(
+        first_seen.select(F.lit(0).alias("n_tenders"), F.lit(None).alias("amount"), F.lit(1).alias("n_suppliers"))
     )
 
 
-def kpis_from_supplier_totals(totals: DataFrame) -> DataFrame:
-    """Headline indicators from the per-supplier running totals."""
-    total = F.sum("total_amount")
-    rows = F.sum("n_tenders")
-    return totals.agg(
-        F.coalesce(rows, F.lit(0)).cast("long").alias("n_tenders"),
-        F.coalesce(total, F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
-        F.try_divide(total.cast("double"), rows.cast("double")).alias("avg_amount"),
-        F.count("supplier").alias("n_suppliers"),
+def summed_additions(additions: DataFrame) -> DataFrame:
+    """One row with the sums of ``kpi_additions``, or of several such rows."""
+    return additions.agg(
+        F.coalesce(F.sum("n_tenders"), F.lit(0)).cast("long").alias("n_tenders"),
+        total_amount().alias("amount"),
+        F.coalesce(F.sum("n_suppliers"), F.lit(0)).cast("long").alias("n_suppliers"),
     )
 
 
@@ -121,13 +126,26 @@ def run_amount_by_department(spark, landing_dir, out_dir, checkpoint_dir, max_fi
 
 
 def run_kpis(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
-    """Process every available file, then return the headline indicators so far."""
-    q = start_keyed_totals(
-        supplier_totals(record_stream(spark, landing_dir, max_files_per_trigger)),
-        out_dir, checkpoint_dir, "kpis_stream",
+    """Process every available file, then return the headline indicators so far.
+
+    Each micro-batch stores one row, what it adds to the indicators.
+    """
+    q = (
+        kpi_additions(record_stream(spark, landing_dir, max_files_per_trigger))
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_snapshot_writer(out_dir, summed_additions))
+        .queryName("kpis_stream")
+        .trigger(availableNow=True)
+        .start()
     )
     q.awaitTermination()
-    return kpis_from_supplier_totals(latest_snapshot(spark, out_dir))
+    return summed_additions(spark.read.parquet(out_dir)).select(
+        "n_tenders",
+        F.col("amount").alias("total_amount"),
+        F.try_divide(F.col("amount").cast("double"), F.col("n_tenders").cast("double")).alias("avg_amount"),
+        "n_suppliers",
+    )
 
 
 def single_bid_alerts(stream: DataFrame) -> DataFrame:

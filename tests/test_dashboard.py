@@ -27,4 +27,3 @@ def test_report_wiring(spark, tables_dir, scratch):
     assert sizes["kpis"] == 1 and sizes["marker_records"] == filtered.count()
     assert sinks.read_export(spark, dash.export_path).count() == searched.count()
     assert metrics.kpis(filtered).first() == dash["kpis"].first()
-    dash.release()

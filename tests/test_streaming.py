@@ -63,6 +63,18 @@ def test_kpis_and_counts_stream_equal_batch_after_restart(spark, scratch):
         assert again == want
 
 
+def test_kpis_stream_stores_one_row_per_batch(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    batches = [["A", "A", None], ["B", "A"], [None], ["B", "A", "C"]]
+    for i, suppliers in enumerate(batches):
+        rows = [{"supplier": s, "tender_id": f"{i}-{j}"} for j, s in enumerate(suppliers)]
+        deliver(tenders(spark, *rows), landing, str(i))
+        got = live.run_kpis(spark, landing, out, ckpt).first()
+    stored = spark.read.parquet(out).orderBy("batch_id").collect()
+    assert [(r["n_tenders"], r["n_suppliers"]) for r in stored] == [(3, 1), (2, 1), (1, 0), (3, 1)]
+    assert (got["n_tenders"], got["n_suppliers"]) == (9, 3)
+
+
 def test_single_bid_alerts_are_not_doubled(spark, scratch):
     first, second = waves(spark)
     landing = os.path.join(scratch, "landing")
