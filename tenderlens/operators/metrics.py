@@ -10,11 +10,16 @@ leaves its task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.schema import TOTAL_TYPE
 
+# Values that a frequency sketch keeps count of.
+TRACKED_VALUES = 4096
+
 
 def total_amount(c: str | Column = "amount") -> Column:
     """Sum of the amount as decimal(28,2), 0 when there is nothing to sum."""
@@ -150,6 +155,33 @@ def approx_supplier_count(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct("supplier", rsd).cast("double").alias("n_suppliers_est"))
 
 
+def frequency_sketches(df: DataFrame, columns: Sequence[str], tracked: int = TRACKED_VALUES) -> DataFrame:
+    """Per award year and column, a sketch of how often each value occurs: (award_year, column, sketch).
+
+    A sketch has at most ``tracked`` values, whatever the number of rows. Sketches
+    of several years can be merged; see ``top_from_sketches``. Missing values are not counted.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
+    rows = df.select(F.year("awarded_at").alias("award_year"), F.inline(values)).dropna()
+    return rows.groupBy("award_year", "column").agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
+
+
+def top_from_sketches(
+    sketches: DataFrame, first: int, last: int, k: int = 10, tracked: int = TRACKED_VALUES
+) -> DataFrame:
+    """The ``k`` most frequent values of every column in the years ``first`` to ``last``, ties by value.
+
+    Counts are exact while the values of a column are fewer than three quarters of
+    ``tracked``. Beyond that each is off by at most 3.5 / ``tracked`` of all rows.
+    """
+    merged = sketches.where(F.col("award_year").between(first, last)).groupBy("column").agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
+    values = merged.select("column", F.expr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (value, n_tenders)"))
+    order = Window.partitionBy("column").orderBy(F.desc("n_tenders"), "value")
+    return values.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+
+
 def latest_versions(df: DataFrame) -> DataFrame:
     """One row per tender: the most recently received record.
 

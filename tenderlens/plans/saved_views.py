@@ -163,6 +163,11 @@ def selection_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.selection_alert_counts(tenders(spark, tables_dir), saved_views(spark, tables_dir))
 
 
+def selection_filter_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tenders and how much money each filter of every saved view removes."""
+    return V.selection_filter_losses(tenders(spark, tables_dir), saved_views(spark, tables_dir))
+
+
 def invalid_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved views whose search pattern is not a valid regular expression."""
     return V.invalid_searches(saved_views(spark, tables_dir))

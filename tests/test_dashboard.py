@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from tenderlens.operators import filters, metrics
+from tenderlens.plans import common, filtering, indicators, maps, outputs
 from tenderlens.plans.dashboard import report
 from tenderlens.selection import Selection
 from tenderlens.sources import sinks
 from tenderlens.sources.tables import read_gazetteer, read_tender_records
+from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 
 def test_report_wiring(spark, tables_dir, scratch):
@@ -27,3 +29,27 @@ def test_report_wiring(spark, tables_dir, scratch):
     assert sizes["kpis"] == 1 and sizes["marker_records"] == filtered.count()
     assert sinks.read_export(spark, dash.export_path).count() == searched.count()
     assert metrics.kpis(filtered).first() == dash["kpis"].first()
+
+
+def test_every_table_equals_its_reference_sql(spark, tables_dir, scratch):
+    tenders, gazetteer = read_tender_records(spark, tables_dir), read_gazetteer(spark, tables_dir)
+    dash = report(tenders, gazetteer, Selection(search=common.EXAMPLE_PATTERN), common.EXAMPLE_AS_OF)
+    dash.deliver(scratch)
+    found = {n: getattr(m, f"{n.upper()}_SQL") for n in dash.outputs for m in (indicators, filtering, maps, outputs)
+             if hasattr(m, f"{n.upper()}_SQL")}
+    assert set(dash.outputs) == set(found)
+    everything, matching = duck(tables_dir), duck(tables_dir)
+    matching.execute(f"CREATE TABLE found AS WITH {common.searched_sql(common.EXAMPLE_PATTERN)} SELECT * FROM searched")
+    matching.execute("CREATE OR REPLACE VIEW tender_records AS SELECT * FROM found")
+    # The alert jobs apply no search of their own; the dashboard's alerts follow its search.
+    alerts = {"single_bid_alert", "stale_pending_alert", "alert_counts"}
+    for name, sql in found.items():
+        want = rows_of_sql(matching if name in alerts else everything, sql)
+        assert_same_rows(rows_of_spark(spark.read.parquet(f"{scratch}/{name}")), want)
+
+
+def test_tables_without_rows_are_counted(spark, tables_dir, scratch):
+    tenders, gazetteer = read_tender_records(spark, tables_dir), read_gazetteer(spark, tables_dir)
+    dash = report(tenders, gazetteer, Selection(regions=[]), common.EXAMPLE_AS_OF)
+    sizes = {r["output"]: r["n_rows"] for r in dash.deliver(scratch).collect()}
+    assert sizes["kpis"] == 1 and sizes["detail_table"] == sizes["count_by_year"] == 0

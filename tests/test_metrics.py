@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -122,3 +123,18 @@ def test_a_supplier_with_more_corrections_than_awards_holds_no_share(spark):
     df = tenders(spark, {"supplier": "A", "amount": Decimal("100")}, {"supplier": "B", "amount": Decimal("-90")})
     (row,) = metrics.supplier_concentration(df).collect()
     assert (row["n_suppliers"], row["top_share"], row["hhi"], row["total_amount"]) == (2, 1.0, 10_000.0, Decimal("100.00"))
+
+
+def test_sketches_of_many_values_stay_within_their_error(spark):
+    # Far more project types than the sketches track; the first few are common.
+    counts = {f"type {i}": 400 - 30 * i if i < 10 else 1 for i in range(3000)}
+    rows = [(dt.datetime(2020 + n % 4, 5, 1), name) for name, count in counts.items() for n in range(count)]
+    df = spark.createDataFrame(rows, "awarded_at timestamp_ntz, project_type string")
+    tracked = 512
+    sketches = metrics.frequency_sketches(df, ["project_type"], tracked)
+    assert sketches.count() == 4
+    top = metrics.top_from_sketches(sketches, 2021, 2022, 5, tracked).orderBy("place").collect()
+    true = {name: sum(n % 4 in (1, 2) for n in range(count)) for name, count in counts.items()}
+    allowed = 3.5 / tracked * sum(true.values())
+    assert [r["value"] for r in top] == [f"type {i}" for i in range(5)]
+    assert all(abs(r["n_tenders"] - true[r["value"]]) <= allowed for r in top)
