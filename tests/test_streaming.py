@@ -121,6 +121,17 @@ def test_ingest_stream_takes_file_names_literally(spark, scratch):
     assert sorted(r["tender_id"] for r in ingest_stream.read_ingested(spark, table).collect()) == list("01234")
 
 
+def test_small_export_files_share_a_micro_batch(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "table", "ckpt"))
+    os.makedirs(landing)
+    for i in range(120):
+        with open(os.path.join(landing, f"{i}.csv"), "w", encoding="utf-8") as f:
+            f.write(f"nog,descripcion\n{i},X\n")
+    ingest_stream.start_ingest(spark, landing, table, ckpt).awaitTermination()
+    assert ingest_stream.read_ingested(spark, table).count() == 120
+    assert [f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()] == ["0"]
+
+
 def overdue_by_hand(records, until):
     """The first moment at which each tender was overdue, version by version."""
     found = {}
