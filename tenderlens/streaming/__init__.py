@@ -6,5 +6,6 @@ write a full snapshot per micro-batch from ``foreachBatch`` into that
 batch's own folder, overwritten if the batch is replayed (the only
 folder ever replaced is the one the query wrote for that micro-batch), so
 a replay after a failure never counts a row twice; readers read only the
-latest snapshot. Alerts use the file sink, which is exactly-once by itself.
+latest snapshot. Overdue alerts keep their progress in such folders too; single-bid
+alerts use the file sink, which is exactly-once by itself.
 """

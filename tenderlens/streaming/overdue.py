@@ -1,118 +1,99 @@
 """Alerts for pending tenders whose time runs out, raised without a further record of the tender.
 
-Time is the receipt of records. Each tender's state holds its latest version and
-the moment at which that version becomes overdue, with a timer on that moment.
-Any later record of any tender moves time on, and so does ``advance_clock`` where
-no records arrive. Alerts are appended by the file sink, once each.
+Time is the receipt of records. Any later record of any tender moves time on, and
+so does ``advance_clock`` where no records arrive. Each micro-batch puts its
+records to the versions that earlier ones left undecided, appends the alerts that
+are certain now, and stores what is still undecided for the next one. It writes
+only folders of its own, so a replay replaces them and doubles no alert.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tenderlens.functions.cleaning import timestamp_literal
 from tenderlens.operators.alerts import STALE_DAYS
 from tenderlens.schema import PENDING_STATUSES
-from tenderlens.streaming.records import record_stream
+from tenderlens.streaming.records import BATCH_COLUMN, record_stream
 
 ALERT_DDL = "tender_id string, overdue_since timestamp_ntz"
 CLOCK_DDL = "received_at timestamp_ntz"
-NEVER = 1 << 62
 # Records may arrive this much out of order.
 DELAY = dt.timedelta(hours=1)
 
+# Time starts here while no record has been seen.
+START = dt.datetime(1970, 1, 1)
 
-def micros(time: Column) -> Column:
-    """Microseconds since 1970 of a timestamp without time zone, whatever the session's zone."""
-    return F.unix_micros(F.concat(time.cast("string"), F.lit("Z")).cast("timestamp"))
+# What a row of the progress says: how far time has come, a version that is still
+# undecided, a tender alerted by this micro-batch, or by an earlier one.
+TIME, VERSION, RAISED, ALERTED = "time", "version", "raised", "alerted"
+PROGRESS_DDL = "kind string, tender_id string, since timestamp_ntz, moment timestamp_ntz"
 
 
-def from_micros(n: Column) -> Column:
-    seconds = (n.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return timestamp_literal("1970-01-01 00:00:00") + F.make_dt_interval(secs=seconds)
+def versions(records: DataFrame, days: int = STALE_DAYS) -> DataFrame:
+    """The receipt of every record as ``since``, and the ``moment`` at which it becomes overdue, NULL for never.
 
+    A tender without closing date is never overdue.
+    """
+    due = F.col("closed_at") + F.make_dt_interval(F.lit(days))
+    pending = F.col("status").isin(list(PENDING_STATUSES)) & due.isNotNull()
+    return records.select(
+        F.lit(VERSION).alias("kind"),
+        "tender_id",
+        F.col("received_at").alias("since"),
+        F.when(pending, F.greatest("received_at", due)).alias("moment"),
+    )
 
-def settled(versions: dict[int, int], now: int) -> tuple[int | None, dict[int, int]]:
-    """The first moment before ``now`` at which a version was overdue, and the versions still undecided.
 
-    ``versions`` maps the receipt of each version to the moment it becomes
-    overdue. A version ends when the next one is received.
-    """
-    received = sorted(versions)
-    undecided = {}
-    for since, until in zip(received, [*received[1:], NEVER], strict=True):
-        if versions[since] < min(until, now):
-            return versions[since], {}
-        if until > now and (since > now or versions[since] < NEVER):
-            undecided[since] = versions[since]
-    return None, undecided
-
-
-def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one tender's versions and give its alert once it is certain."""
-    is_clock, tender_id = key
-    alerted, received, moments = state.get if state.exists else (False, [], [])
-    if is_clock or alerted:
-        return
-    versions = dict(zip(received, moments, strict=True))
-    for batch in batches:
-        for since, moment in zip(batch["since"].tolist(), batch["moment"].tolist(), strict=True):
-            versions[since] = min(moment, versions.get(since, NEVER))
-    now = state.getCurrentWatermarkMs()
-    overdue_since, versions = settled(versions, now * 1000)
-    if overdue_since is not None:
-        state.update((True, [], []))
-        yield pd.DataFrame({"tender_id": [tender_id], "overdue_since": [overdue_since]})
-    elif versions:
-        state.update((False, list(versions), list(versions.values())))
-        if min(versions.values()) < NEVER:
-            state.setTimeoutTimestamp(max(min(versions.values()) // 1000, now + 1))
-    elif state.exists:
-        state.remove()
-
-
-def overdue_alerts(records: DataFrame, clock: DataFrame, days: int = STALE_DAYS) -> DataFrame:
-    """One alert per tender that is pending ``days`` after it closed, with the moment since when.
-
-    A tender without closing date is never overdue. Versions received at the
-    same time are current together. Repeated records change nothing, and later
+def settled(progress: DataFrame, now: dt.datetime) -> DataFrame:
+    """``progress`` at the time ``now``: alerted tenders, and the undecided versions of all others.
+
+    A version ends when the next one is received. Versions received at the same
+    time are current together, and repeated ones change nothing. The ``moment`` of
+    an alerted tender is the first at which one of its versions was overdue; later
     records withdraw no alert.
     """
-    due = F.when(
-        F.col("status").isin(list(PENDING_STATUSES)), micros(F.col("closed_at") + F.make_dt_interval(F.lit(days)))
-    )
-    since = micros(F.col("received_at"))
-    versions = records.where(F.col("received_at").isNotNull()).select(
-        F.lit(False).alias("is_clock"),
+    at = timestamp_literal(now)
+    # Repeated versions are dropped before a tender's rows meet.
+    distinct = progress.groupBy("kind", "tender_id", "since").agg(F.min("moment").alias("moment"))
+    tender = Window.partitionBy("tender_id")
+    until = F.lead("since").over(tender.orderBy(F.asc_nulls_first("since")))
+    timed = distinct.withColumn("until", until).withColumn("known", F.max(F.col("kind") != VERSION).over(tender))
+    is_overdue = (F.col("kind") != VERSION) | (F.col("moment") < F.least("until", at))
+    timed = timed.withColumn("overdue", F.min(F.when(is_overdue, F.col("moment"))).over(tender))
+    alert = F.col("overdue").isNotNull()
+    undecided = F.coalesce(F.col("until") > at, F.lit(True)) & (F.col("moment").isNotNull() | (F.col("since") > at))
+    # Of an alerted tender, the row received last stands for all.
+    return timed.where(F.when(alert, F.col("until").isNull()).otherwise(undecided)).select(
+        F.when(F.col("known"), ALERTED).when(alert, RAISED).otherwise(VERSION).alias("kind"),
         "tender_id",
-        since.alias("since"),
-        F.when(due.isNull(), F.lit(NEVER)).otherwise(F.greatest(since, due)).alias("moment"),
+        F.when(~alert, F.col("since")).alias("since"),
+        F.coalesce("overdue", "moment").alias("moment"),
     )
-    ticks = clock.select(
-        F.lit(True).alias("is_clock"), F.lit(None).cast("string").alias("tender_id"),
-        since.alias("since"), F.lit(NEVER).alias("moment"),
-    )
-    alerts = (
-        versions.unionByName(ticks)
-        .withColumn("event_time", F.timestamp_micros("since"))
-        .withWatermark("event_time", f"{int(DELAY.total_seconds())} seconds")
-        .groupBy("is_clock", "tender_id")
-        .applyInPandasWithState(
-            watch,
-            "tender_id string, overdue_since long",
-            "alerted boolean, received array<long>, moments array<long>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return alerts.select("tender_id", from_micros(F.col("overdue_since")).alias("overdue_since"))
+
+
+def _settle_batch(out_dir: str, progress_dir: str):
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before, after = (f"{progress_dir}/{BATCH_COLUMN}={i}" for i in (batch_id - 1, batch_id))
+        known = spark.read.schema(PROGRESS_DDL).parquet(before) if batch_id else spark.createDataFrame([], PROGRESS_DDL)
+        then = known.where(F.col("kind") == TIME).agg(F.max("since")).first()[0] or START
+        latest = batch.agg(F.max("since")).first()[0]
+        now = max(then, latest - DELAY) if latest else then
+        # What came too late could belong to versions that are decided and no longer kept.
+        arrived = batch.where((F.col("kind") == VERSION) & (F.col("since") > timestamp_literal(then)))
+        progress = settled(known.where(F.col("kind") != TIME).unionByName(arrived), now)
+        progress = progress.unionByName(spark.createDataFrame([(TIME, None, now, None)], PROGRESS_DDL))
+        progress.write.mode("overwrite").parquet(after)
+        raised = spark.read.schema(PROGRESS_DDL).parquet(after).where(F.col("kind") == RAISED)
+        alerts = raised.select("tender_id", F.col("moment").alias("overdue_since"))
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
+
+    return settle
 
 
 def advance_clock(spark: SparkSession, clock_dir: str, now: dt.datetime | None) -> None:
@@ -126,21 +107,22 @@ def start_overdue_alerts(
     landing_dir: str,
     clock_dir: str,
     out_dir: str,
+    progress_dir: str,
     checkpoint_dir: str,
     until: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append the alerts of all records that have arrived; records received at or after ``until`` do not count."""
-    records = record_stream(spark, landing_dir, max_files_per_trigger)
+    records = record_stream(spark, landing_dir, max_files_per_trigger).where(F.col("received_at").isNotNull())
     if until:
         records = records.where(F.col("received_at") < timestamp_literal(until))
     clock = spark.readStream.schema(CLOCK_DDL).option("maxFileAge", "36500d").parquet(clock_dir)
+    ticks = clock.select(F.lit(TIME).alias("kind"), F.col("received_at").alias("since"))
     return (
-        overdue_alerts(records, clock)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
+        versions(records)
+        .unionByName(ticks, allowMissingColumns=True)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_settle_batch(out_dir, progress_dir))
         .queryName("overdue_alert_stream")
         .trigger(availableNow=True)
         .start()
@@ -159,11 +141,13 @@ def run_overdue_alerts(
 
     ``work_dir`` keeps the clock, the alerts and the progress from one run to the next.
     """
-    clock, out, progress = (f"{work_dir.rstrip('/')}/{name}" for name in ("clock", "alerts", "checkpoint"))
+    clock, out, progress, checkpoint = (
+        f"{work_dir.rstrip('/')}/{name}" for name in ("clock", "alerts", "progress", "checkpoint")
+    )
     # Time moves on only after the last record, as it would make records that follow late.
     for tick in (None, now):
         advance_clock(spark, clock, tick)
         start_overdue_alerts(
-            spark, landing_dir, clock, out, progress, until, max_files_per_trigger
+            spark, landing_dir, clock, out, progress, checkpoint, until, max_files_per_trigger
         ).awaitTermination()
-    return spark.read.schema(ALERT_DDL).parquet(out)
+    return spark.read.schema(ALERT_DDL).parquet(out).select("tender_id", "overdue_since")

@@ -12,7 +12,7 @@ from tenderlens.schema import SOURCE_COLUMNS
 from tenderlens.streaming import ingest as ingest_stream
 from tenderlens.streaming import overdue
 from tenderlens.streaming import records as live
-from tests.helpers import tenders
+from tests.helpers import plan_text, tenders
 
 
 def deliver(df, landing, name):
@@ -174,3 +174,12 @@ def test_overdue_alerts_need_no_further_record(spark, scratch):
         assert {r["tender_id"]: r["overdue_since"] for r in got} == overdue_by_hand(
             [r for r in records if r[1] <= now], now
         )
+
+
+def test_overdue_alerts_are_settled_without_python(spark):
+    at = dt.datetime(2026, 1, 1)
+    closed = {"status": "Evaluacion", "closed_at": at - dt.timedelta(days=100), "received_at": at}
+    records = tenders(spark, {"tender_id": "a", **closed}, {"tender_id": "a", **closed}, {"tender_id": "b"})
+    progress = overdue.settled(overdue.versions(records), at + dt.timedelta(days=1))
+    assert [tuple(r) for r in progress.collect()] == [(overdue.RAISED, "a", None, at)]
+    assert "EvalPython" not in plan_text(progress) and "InPandas" not in plan_text(progress)
