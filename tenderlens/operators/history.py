@@ -287,3 +287,12 @@ def conform_spellings(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     joined = df.join(checked_broadcast(names, what="gazetteer"), folded(F.col("department")) == F.col("_key"), "left")
     changed = {"department": F.coalesce("_name", "department"), "status": status}
     return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in df.columns])
+
+
+def without_repeats(records: DataFrame) -> DataFrame:
+    """``records`` with equal rows once.
+
+    They are dealt out by tender and receipt first; otherwise each task would hold
+    all rows of the files it reads to look for repeats.
+    """
+    return records.repartition("tender_id", "received_at").distinct()

@@ -221,7 +221,7 @@ def conform_tenders(spark: SparkSession, tables_dir: str, out_dir: str | None =
     judged = history.impossible_reasons(tenders(spark, tables_dir))
     judged.where("size(reasons) > 0").write.parquet(f"{out_dir}/set_aside")
     sound = judged.where("size(reasons) = 0").drop("reasons")
-    clean = history.conform_spellings(sound, gazetteer(spark, tables_dir)).distinct()
+    clean = history.without_repeats(history.conform_spellings(sound, gazetteer(spark, tables_dir)))
     clean.write.parquet(f"{out_dir}/tenders")
     return spark.read.schema(clean.schema).parquet(f"{out_dir}/tenders")
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import tenders
+from tests.helpers import plan_text, tenders
 
 from tenderlens.operators import filters, history, metrics
 from tenderlens.plans import indicators
@@ -138,3 +138,16 @@ def test_sketches_of_many_values_stay_within_their_error(spark):
     allowed = 3.5 / tracked * sum(true.values())
     assert [r["value"] for r in top] == [f"type {i}" for i in range(5)]
     assert all(abs(r["n_tenders"] - true[r["value"]]) <= allowed for r in top)
+
+
+def assert_rows_are_dealt_before_they_are_compared(df):
+    """No task gathers the rows of the files it reads; the top of a plan's tree runs last."""
+    tree = plan_text(df).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.rindex("Aggregate") < tree.index("Exchange")
+
+
+def test_repeats_are_dropped_after_the_shuffle(spark):
+    records = tenders(spark, {"tender_id": "1"}, {"tender_id": "1"}, {"tender_id": "1", "village": "X"}, {"tender_id": "2"})
+    distinct = history.without_repeats(records)
+    assert_rows_are_dealt_before_they_are_compared(distinct)
+    assert sorted((r["tender_id"], r["village"] or "") for r in distinct.collect()) == [("1", ""), ("1", "X"), ("2", "")]
