@@ -187,12 +187,13 @@ def latest_versions(df: DataFrame) -> DataFrame:
 
     Ties on arrival time break on the source file, then on the remaining
     columns, so the choice is deterministic. The pick is a max over a
-    struct, aggregated map-side, so a tender sent many times never meets
-    its copies in one task.
+    struct, for which Spark sorts whole rows; they are dealt out by tender
+    first, so that a task sorts its share of the tenders once and not also all
+    rows of the files it reads.
     """
     rest = [c for c in df.columns if c not in ("tender_id", "received_at", "source_file")]
     key = F.struct(F.col("received_at"), F.col("source_file"), *[F.col(c) for c in rest])
-    picked = df.groupBy("tender_id").agg(F.max(key).alias("_v"))
+    picked = df.repartition("tender_id").groupBy("tender_id").agg(F.max(key).alias("_v"))
     return picked.select("tender_id", *[F.col(f"_v.{c}").alias(c) for c in df.columns if c != "tender_id"]).select(
         *df.columns
     )

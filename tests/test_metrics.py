@@ -151,3 +151,7 @@ def test_repeats_are_dropped_after_the_shuffle(spark):
     distinct = history.without_repeats(records)
     assert_rows_are_dealt_before_they_are_compared(distinct)
     assert sorted((r["tender_id"], r["village"] or "") for r in distinct.collect()) == [("1", ""), ("1", "X"), ("2", "")]
+
+
+def test_latest_versions_are_picked_after_the_shuffle(spark):
+    assert_rows_are_dealt_before_they_are_compared(metrics.latest_versions(tenders(spark, {}, {})))
